@@ -14,10 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaycast.functions.text import col_of
+from delaycast.session import work_root
 
 BUCKET = "_range_bucket"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's shared checkpoint folder and return the stored copy.
+
+    The range helpers read their input several times (quantiles, per-range counts, the
+    numbering itself); storing it once keeps Spark from recomputing the upstream plan for each
+    pass, and an executor lost later re-reads stored rows instead of the raw inputs.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def default_buckets(df: DataFrame) -> int:
     """One range per shuffle partition, at least one."""
     spark = df.sparkSession
@@ -57,7 +69,7 @@ def consecutive_ids(df: DataFrame, key: str, name: str, start: int | Column = 1,
     ordered_key = F.col(key).desc() if descending else F.col(key).asc()
     order = [ordered_key, *[col_of(t) for t in tie_breakers]]
     sorted_bucket = F.col(BUCKET).desc() if descending else F.col(BUCKET).asc()
-    ranged = range_bucket(df, key, buckets)
+    ranged = range_bucket(stored(df), key, buckets)
     local = ranged.withColumn(
         "_local_n", F.row_number().over(Window.partitionBy(*groups, BUCKET).orderBy(*order)))
     counts = ranged.groupBy(*groups, BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
@@ -79,7 +91,7 @@ def next_in_order(df: DataFrame, key: str, name: str, groups: tuple[str, ...] =
     Each range finds successors locally; the last row of a range takes the smallest key of the
     next non-empty range from a table with one row per range.
     """
-    ranged = range_bucket(df, key, buckets)
+    ranged = range_bucket(stored(df), key, buckets)
     w = Window.partitionBy(*groups, BUCKET).orderBy(F.col(key))
     local = ranged.withColumn("_local_next", F.lead(key).over(w))
     firsts = ranged.groupBy(*groups, BUCKET).agg(F.min(key).alias("_first"))
@@ -88,3 +100,28 @@ def next_in_order(df: DataFrame, key: str, name: str, groups: tuple[str, ...] =
     joined = local.join(F.broadcast(heads), [*groups, BUCKET], "inner")
     return joined.withColumn(name, F.coalesce("_local_next", "_next_range")).drop(
         BUCKET, "_local_next", "_next_range")
+
+
+def running_totals(df: DataFrame, key: str, columns: tuple[str, ...],
+                   buckets: int | None = None) -> DataFrame:
+    """Add ``cum_<c>`` (sum of ``c`` over rows with key <= this row's key) and ``total_<c>``.
+
+    ``key`` must be unique per row (aggregate first). Ranges sum locally; a table with one row per
+    range supplies what came before and the grand totals.
+    """
+    ranged = range_bucket(stored(df), key, buckets)
+    w = Window.partitionBy(BUCKET).orderBy(F.col(key)).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(w).alias(f"_local_{c}") for c in columns])
+    sums = ranged.groupBy(BUCKET).agg(*[F.sum(c).alias(f"_range_{c}") for c in columns])
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    offsets = sums.select(
+        BUCKET,
+        *[F.coalesce(F.sum(f"_range_{c}").over(before), F.lit(0)).alias(f"_before_{c}")
+          for c in columns],
+        *[F.sum(f"_range_{c}").over(everything).alias(f"total_{c}") for c in columns])
+    joined = local.join(F.broadcast(offsets), [BUCKET], "inner")
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.col(f"_before_{c}") + F.col(f"_local_{c}")).alias(f"cum_{c}") for c in columns],
+        *[F.col(f"total_{c}") for c in columns])
