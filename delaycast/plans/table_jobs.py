@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators import categories, events, feed, reports, topic_checks, weather_join
 from delaycast.plans import features
+from delaycast.schemas import FEED_FIELDS, FLIGHT_FIELDS
 from delaycast.session import join_path, run_folder
 from delaycast.sources import lines, submissions
 from delaycast.sources.tables import read_table
@@ -292,3 +293,58 @@ def submission_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def board_order(spark: SparkSession, folder: str) -> DataFrame:
     return feed.board_order(predictions(spark, folder))
+
+
+# ---- reference SQL (DuckDB) for the composed jobs above ---------------------------------------
+
+def _holdout_line_sql() -> str:
+    parts = []
+    for name, kind in FLIGHT_FIELDS + [("wind_speed", "double")]:
+        parts.append(f"coalesce(CAST({name} AS VARCHAR), '')")
+    return " || ',' || ".join(parts)
+
+
+HOLDOUT_EXPORT_SQL = f"""
+WITH j AS ({weather_join.FLIGHT_WEATHER_JOIN_SQL}),
+s AS ({features.TRAIN_TEST_SPLIT_SQL})
+SELECT j.flight_line_id, j.weather_line_id, {_holdout_line_sql()} AS line
+FROM j JOIN s USING (flight_line_id, weather_line_id) WHERE NOT s.is_training
+"""
+
+REPLAY_HOLDOUT_SQL = f"""
+WITH h AS ({HOLDOUT_EXPORT_SQL}),
+n AS (SELECT *, CAST(row_number() OVER (ORDER BY flight_line_id, weather_line_id) AS BIGINT)
+                AS row_id FROM h)
+SELECT row_id, flight_line_id, weather_line_id, CAST(row_id AS VARCHAR) || ',1,' || line AS value
+FROM n
+"""
+
+MERGE_CHANNELS_SQL = f"""
+SELECT '1' AS streamed, row_id, value FROM ({REPLAY_HOLDOUT_SQL})
+UNION ALL
+SELECT '0' AS streamed, row_id, value FROM ({events.SUBMIT_FLIGHTS_SQL})
+"""
+
+SUBMISSION_STATUS_SQL = f"""
+WITH v AS ({submissions.VALIDATE_SUBMISSIONS_SQL}),
+n AS (SELECT *, CAST(row_number() OVER (ORDER BY request_id) AS BIGINT) AS row_id
+      FROM v WHERE accepted),
+p AS (SELECT row_id, max(CASE WHEN prediction = 1.0 THEN 1 ELSE 0 END) AS delayed
+      FROM prediction_log WHERE streamed = '0' GROUP BY row_id)
+SELECT n.request_id, n.row_id, n.carrier, n.origin, n.destination,
+       CASE WHEN p.row_id IS NULL THEN 'Pending...' WHEN p.delayed = 1 THEN 'Delay'
+            ELSE 'On time' END AS status
+FROM n LEFT JOIN p ON p.row_id = n.row_id
+"""
+
+
+def _feed_json_sql() -> str:
+    members = ", ".join(f"""CASE WHEN {src} IS NOT NULL THEN '"{name}":' || to_json({src}) END"""
+                        for src, name in FEED_FIELDS)
+    return f"'{{' || concat_ws(',', {members}) || '}}'"
+
+
+FEED_JSON_SQL = f"""
+SELECT row_id, streamed, {_feed_json_sql()} AS json
+FROM ({feed.CHANGES_SINCE_SQL})
+"""
