@@ -4,9 +4,9 @@ Stages:
 
 1. a SQL stage that derives the numeric slots (departure, arrival, elapsed minutes, imputed wind)
    and the text forms of the two day fields;
-2. one multi-column ``StringIndexerModel`` built from the category dictionaries, plus fixed label
-   lists for day of month (1..31) and day of week (1..7), so slots 0, 1, 4, 6 and 7 carry
-   nominal metadata with their arities and the tree splits them by category subsets;
+2. ``StringIndexerModel`` stages built from the category dictionaries, plus fixed label lists
+   for day of month (1..31) and day of week (1..7), so slots 0, 1, 4, 6 and 7 carry nominal
+   metadata with their arities and the tree splits them by category subsets;
 3. a ``VectorAssembler`` for the nine slots;
 4. a Gini decision tree (depth 9, up to 7000 bins by default).
 
@@ -69,12 +69,14 @@ def feature_stages(labels: dict[str, list[str]], max_bins: int) -> list:
     wide = [c for c in CATEGORY_FEATURES if len(labels[c]) > max_bins]
     outputs = {c: (f"_{_INDEXED_SLOTS[c]}_index" if c in wide else _INDEXED_SLOTS[c])
                for c in CATEGORY_FEATURES}
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [day_labels, week_labels, *[labels[c] for c in CATEGORY_FEATURES]],
-        inputCols=["_dom_text", "_dow_text", *CATEGORY_FEATURES],
-        outputCols=["f0", "f1", *[outputs[c] for c in CATEGORY_FEATURES]],
-        handleInvalid="error")
-    stages = [SQLTransformer(statement=PREP_STATEMENT), indexer]
+    # One indexer per slot: a multi-column indexer built from label lists of different lengths
+    # pads them to one length, which would misstate each slot's number of categories.
+    specs = [(day_labels, "_dom_text", "f0"), (week_labels, "_dow_text", "f1"),
+             *[(labels[c], c, outputs[c]) for c in CATEGORY_FEATURES]]
+    indexers = [StringIndexerModel.from_labels(values, inputCol=src, outputCol=dst,
+                                               handleInvalid="error")
+                for values, src, dst in specs]
+    stages = [SQLTransformer(statement=PREP_STATEMENT), *indexers]
     if wide:
         # Arithmetic drops the nominal metadata, so the tree treats these slots as numbers.
         numeric = ", ".join(f"{outputs[c]} + 0.0 AS {_INDEXED_SLOTS[c]}" for c in wide)
