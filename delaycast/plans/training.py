@@ -6,13 +6,15 @@ seeded hash of the flight key, fits the delay tree on the training side, saves t
 (dictionaries included) under one path, evaluates it on the hold-out side and exports the hold-out
 as CSV lines for replay.
 
-The joined and split table is written once under the job's output folder and read back, so the
-fit, the evaluation and the export all start from stored rows instead of re-parsing the inputs
+Each input is parsed once and stored (accepted and rejected rows apart); the dictionaries and
+the join read the stored rows. The joined and split table is also written once and read back, so
+the fit, the evaluation and the export start from stored rows instead of re-parsing the inputs
 (and an executor lost late in the job does not send Spark back to the raw lines).
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -49,25 +51,31 @@ class TrainingRun:
         return join_path(self.folder, "holdout")
 
     @property
-    def rejects_path(self) -> str:
-        return join_path(self.folder, "rejects")
+    def scans_path(self) -> str:
+        """Parsed inputs; rejected lines are under ``<table>/accepted=false``."""
+        return join_path(self.folder, "scans")
 
 
-def write_rejects(spark: SparkSession, folder: str, run: TrainingRun) -> tuple[DataFrame, DataFrame]:
-    """Scan both inputs, write each side's rejects with reason and text, return the scans."""
-    flight_lines = read_table(spark, folder, "flight_csv")
-    weather_lines = read_table(spark, folder, "weather_csv")
-    flights = lines.scan_flights(flight_lines)
-    weather = lines.scan_weather(weather_lines)
-    for name, scanned, raw in (("flights", flights, flight_lines), ("weather", weather, weather_lines)):
-        (lines.rejected_rows(scanned, raw, "line_id", "line")
-         .write.mode("overwrite").parquet(join_path(run.rejects_path, name)))
-    return lines.accepted_rows(flights), lines.accepted_rows(weather)
+def store_scan(spark: SparkSession, scanned: DataFrame, path: str) -> DataFrame:
+    """Write a scan once, split into ``accepted=true|false`` folders, and return the accepted
+    rows read back. Rejected rows keep their original text and reason for inspection."""
+    (scanned.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+     .write.mode("overwrite").partitionBy("accepted").parquet(path))
+    stored = spark.read.parquet(path)
+    return stored.filter(F.col("accepted") == F.lit(True)).drop("accepted", "reject_reason", "line")
+
+
+def scan_inputs(spark: SparkSession, folder: str, run: TrainingRun) -> tuple[DataFrame, DataFrame]:
+    """Parse flight and weather lines once each; store accepted and rejected rows apart."""
+    flights = lines.scan_flights(read_table(spark, folder, "flight_csv"), keep=("line",))
+    weather = lines.scan_weather(read_table(spark, folder, "weather_csv"), keep=("line",))
+    return (store_scan(spark, flights, join_path(run.scans_path, "flights")),
+            store_scan(spark, weather, join_path(run.scans_path, "weather")))
 
 
 def prepare_training_data(spark: SparkSession, folder: str, run: TrainingRun) -> DataFrame:
     """Scan, save dictionaries, join, split and label; write the result and read it back."""
-    flights, weather = write_rejects(spark, folder, run)
+    flights, weather = scan_inputs(spark, folder, run)
     categories.save_dictionaries(categories.category_dictionaries(flights), run.dictionaries_path)
     joined = features.train_test_split(weather_join.flight_weather_join(flights, weather))
     model.with_label(joined).write.mode("overwrite").parquet(run.joined_path)
@@ -86,7 +94,9 @@ def train_delay_model(spark: SparkSession, folder: str, out_folder: str | None =
     is empty). Outputs are written under ``out_folder`` (see :class:`TrainingRun`).
     """
     run = TrainingRun(out_folder or run_folder(spark, "training"))
-    return _report(spark, run, _train(spark, folder, run, settings))
+    fitted = _train(spark, folder, run, settings)
+    _TRAINED[(folder, settings)] = run
+    return _report(spark, run, fitted)
 
 
 VALIDATION_SEED = 43
@@ -110,15 +120,19 @@ def choose_min_instances(training: DataFrame, labels: dict[str, list[str]],
     fit_part, check_part = training.filter(~holdback), training.filter(holdback)
     rows = fit_part.count()
     candidates = sorted({max(1, int(rows * f)) for f in fractions})
-    best = (float("inf"), 0, settings.min_instances_per_node)
-    for candidate in candidates:
+
+    def score(candidate: int) -> tuple[float, int, int]:
         trial = model.TreeSettings(settings.impurity, settings.max_depth, settings.max_bins,
                                    settings.seed, candidate)
         fitted = model.fit_tree(fit_part, labels, trial)
         error = model.error_summary(fitted.transform(check_part)).first()["test_error"]
-        score = (error if error is not None else float("inf"), -candidate, candidate)
-        best = min(best, score)
-    return best[2]
+        return (error if error is not None else float("inf"), -candidate, candidate)
+
+    # The candidate fits are independent Spark jobs; submitting them from several driver threads
+    # lets the scheduler run them side by side, as Spark's own tuning does with ``parallelism``.
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        scores = list(pool.map(score, candidates))
+    return min(scores)[2]
 
 
 def _train(spark: SparkSession, folder: str, run: TrainingRun,

@@ -16,13 +16,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema when one is known."""
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``folder`` with its declared schema when one is known.
+
+    With ``spread`` a table stored in fewer splits than the session's default parallelism (one
+    large row group, say) is spread round-robin over that many partitions, so per-row parsing
+    uses every core. Inputs that already arrive in enough splits are left as they are.
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if spread:
+        df = spread_splits(df)
+    return df
+
+
+def spread_splits(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer input splits."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
