@@ -180,16 +180,17 @@ def trained_run(spark: SparkSession, folder: str,
 def batch_score_flights(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Score the hold-out rows with the saved model and append them to a batch predictions table.
 
-    Returns (flight_line_id, weather_line_id, actual, prediction) as read back from the table.
+    Returns this run's (flight_line_id, weather_line_id, actual, prediction) rows; ``out_path``
+    is the batch predictions table (kept apart from the stream's), a fresh one by default.
     """
     run = trained_run(spark, folder)
     fitted = model.load_model(run.model_path)
     holdout = spark.read.parquet(run.joined_path).filter(~F.col("is_training"))
     scored = fitted.transform(holdout).select(
         "flight_line_id", "weather_line_id", F.col("label").alias("actual"), "prediction")
-    path = out_path or join_path(run.folder, "batch_predictions")
-    scored.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    scored = scored.checkpoint()
+    scored.write.mode("append").parquet(out_path or run_folder(spark, "batch-predictions"))
+    return scored
 
 
 def train_tree(spark: SparkSession, folder: str) -> DataFrame:

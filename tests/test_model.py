@@ -112,3 +112,17 @@ def test_training_job_beats_or_matches_the_on_time_baseline(spark, sf001):
     assert report["training_rows"] > 0 and report["holdout_rows"] > 0
     baseline = report["holdout_delayed"] / report["holdout_rows"]
     assert report["test_error"] <= baseline + 0.02
+
+
+def test_stump_agrees_with_a_depth_one_spark_tree(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    rng = random.Random(2)
+    rows = [(float(rng.randrange(0, 30)), 0.0) for _ in range(300)]
+    rows = [(v, float(v > 21 and rng.random() < 0.8 or rng.random() < 0.1)) for v, _ in rows]
+    df = spark.createDataFrame(rows, "f8 DOUBLE, label DOUBLE")
+    assembled = VectorAssembler(inputCols=["f8"], outputCol="features").transform(df)
+    tree = DecisionTreeClassifier(maxDepth=1, maxBins=64, impurity="gini").fit(assembled)
+    ours = stump.wind_stump(df).first()
+    assert tree._call_java("rootNode").split().threshold() == ours["threshold"]
