@@ -14,20 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaycast.functions.text import col_of
-from delaycast.session import work_root
+from delaycast.session import run_folder
 
 BUCKET = "_range_bucket"
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the session's shared checkpoint folder and return the stored copy.
+    """Write ``df`` once as a Parquet table under the session's shared work root; read it back.
 
     The range helpers read their input several times (quantiles, per-range counts, the
     numbering itself); storing it once keeps Spark from recomputing the upstream plan for each
     pass, and an executor lost later re-reads stored rows instead of the raw inputs.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "ranged-input")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def default_buckets(df: DataFrame) -> int:

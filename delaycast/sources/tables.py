@@ -16,19 +16,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+# Raw text tables whose rows are parsed one by one; they are worth spreading over all cores.
+PARSED_TABLES = ("flight_csv", "weather_csv", "flight_topic", "submissions")
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema when one is known.
 
-    With ``spread`` a table stored in fewer splits than the session's default parallelism (one
-    large row group, say) is spread round-robin over that many partitions, so per-row parsing
-    uses every core. Inputs that already arrive in enough splits are left as they are.
+    With ``spread`` (the default for the raw text tables) a table stored in fewer splits than
+    the session's default parallelism (one large row group, say) is spread round-robin over that
+    many partitions, so per-row parsing uses every core. Inputs that already arrive in enough
+    splits, as large inputs on a cluster do, are left as they are.
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(folder, name))
-    if spread:
+    if spread if spread is not None else name in PARSED_TABLES:
         df = spread_splits(df)
     return df
 
