@@ -104,25 +104,32 @@ def next_in_order(df: DataFrame, key: str, name: str, groups: tuple[str, ...] =
 
 
 def running_totals(df: DataFrame, key: str, columns: tuple[str, ...],
-                   buckets: int | None = None) -> DataFrame:
+                   next_key: str | None = None, buckets: int | None = None) -> DataFrame:
     """Add ``cum_<c>`` (sum of ``c`` over rows with key <= this row's key) and ``total_<c>``.
 
     ``key`` must be unique per row (aggregate first). Ranges sum locally; a table with one row per
-    range supplies what came before and the grand totals.
+    range supplies what came before and the grand totals. With ``next_key`` the next larger key
+    is added under that name in the same pass (NULL for the largest).
     """
     ranged = range_bucket(stored(df), key, buckets)
-    w = Window.partitionBy(BUCKET).orderBy(F.col(key)).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("*", *[F.sum(c).over(w).alias(f"_local_{c}") for c in columns])
-    sums = ranged.groupBy(BUCKET).agg(*[F.sum(c).alias(f"_range_{c}") for c in columns])
+    upto = Window.partitionBy(BUCKET).orderBy(F.col(key)).rowsBetween(Window.unboundedPreceding, 0)
+    extra = [F.lead(key).over(Window.partitionBy(BUCKET).orderBy(F.col(key))).alias("_local_next")]
+    local = ranged.select("*", *[F.sum(c).over(upto).alias(f"_local_{c}") for c in columns],
+                          *(extra if next_key else []))
+    sums = ranged.groupBy(BUCKET).agg(F.min(key).alias("_first"),
+                                      *[F.sum(c).alias(f"_range_{c}") for c in columns])
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    following = Window.orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
     everything = Window.partitionBy()
     offsets = sums.select(
         BUCKET,
+        F.min("_first").over(following).alias("_next_range"),
         *[F.coalesce(F.sum(f"_range_{c}").over(before), F.lit(0)).alias(f"_before_{c}")
           for c in columns],
         *[F.sum(f"_range_{c}").over(everything).alias(f"total_{c}") for c in columns])
     joined = local.join(F.broadcast(offsets), [BUCKET], "inner")
+    nxt = [F.coalesce("_local_next", "_next_range").alias(next_key)] if next_key else []
     return joined.select(
         *[c for c in df.columns],
         *[(F.col(f"_before_{c}") + F.col(f"_local_{c}")).alias(f"cum_{c}") for c in columns],
-        *[F.col(f"total_{c}") for c in columns])
+        *[F.col(f"total_{c}") for c in columns], *nxt)

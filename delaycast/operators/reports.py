@@ -118,7 +118,7 @@ def prediction_duplicates(predictions: DataFrame) -> DataFrame:
 def flight_reject_summary(scanned: DataFrame) -> DataFrame:
     """Lines read, accepted and rejected per source file, to spot broken deliveries.
 
-    ``scanned`` is the flight scan carrying ``file_name``.
+    ``scanned`` is a line scan (flights or weather) carrying ``file_name``.
     """
     return (scanned.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -5,9 +5,9 @@ threshold go left. The chosen threshold minimises the weighted Gini impurity
 ``(n_left * gini_left + n_right * gini_right) / n`` with ``gini = 1 - p0^2 - p1^2``; ties go to
 the smallest threshold, and each side predicts its majority label (0.0 on ties).
 
-Everything is an aggregate: label counts per distinct wind value, running totals over the sorted
-values (range-partitioned, see ``running_totals``), the next distinct value for each midpoint,
-and a final minimum. No step gathers the rows in one place.
+Everything is an aggregate: label counts per distinct wind value, running totals and the next
+distinct value over the sorted values (one range-partitioned pass, see ``running_totals``), and
+a final minimum. No step gathers the rows in one place.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.operators.numbering import next_in_order, running_totals
+from delaycast.operators.numbering import running_totals
 from delaycast.plans.features import ASSEMBLE_FEATURES_SQL
 
 
@@ -32,8 +32,8 @@ def wind_stump(features: DataFrame, value: str = "f8", label: str = "label") ->
     per_value = features.groupBy(F.col(value).alias("v")).agg(
         F.count(F.when(F.col(label) == 0.0, 1)).alias("n0"),
         F.count(F.when(F.col(label) == 1.0, 1)).alias("n1"))
-    totals = running_totals(per_value, "v", ("n0", "n1"))
-    cands = next_in_order(totals, "v", "next_v").filter(F.col("next_v").isNotNull())
+    totals = running_totals(per_value, "v", ("n0", "n1"), next_key="next_v")
+    cands = totals.filter(F.col("next_v").isNotNull())
     l0, l1 = F.col("cum_n0"), F.col("cum_n1")
     r0, r1 = F.col("total_n0") - l0, F.col("total_n1") - l1
     n_left, n_right = l0 + l1, r0 + r1

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.operators import categories, events, feed, reports, topic_checks, weather_join
+from delaycast.operators.numbering import stored
 from delaycast.plans import features
 from delaycast.schemas import FEED_FIELDS, FLIGHT_FIELDS
 from delaycast.session import join_path, run_folder
@@ -118,8 +119,11 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.assemble_features(flight_weather_join(spark, folder),
-                                      category_dictionaries(spark, folder))
+    """Features of the joined rows; the parsed flights feed both the dictionaries and the join,
+    so they are stored once instead of parsed twice."""
+    flights = stored(accepted_flights(spark, folder))
+    joined = weather_join.flight_weather_join(flights, accepted_weather(spark, folder))
+    return features.assemble_features(joined, categories.category_dictionaries(flights))
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,9 +178,10 @@ def submit_and_publish(spark: SparkSession, folder: str, state_folder: str,
     last = events.read_last_id(spark, join_path(state_folder, "last_id"))
     published = events.submit_flights(submissions.accepted_submissions(judged), last)
     published = published.checkpoint()
+    # Reserve the ids before publishing: a failure in between leaves a gap, never a reused id.
+    events.record_last_id(published, join_path(state_folder, "last_id"), last)
     events.publish_events(published.withColumn("streamed", F.lit(events.SUBMITTED)),
                           publish_options, fmt)
-    events.record_last_id(published, join_path(state_folder, "last_id"), last)
     return published
 
 
@@ -210,6 +215,12 @@ def flight_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.flight_reject_summary(scanned)
 
 
+def weather_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation lines read, accepted and rejected per weather file."""
+    scanned = lines.scan_weather(read_table(spark, folder, "weather_csv"), keep=("file_name",))
+    return reports.flight_reject_summary(scanned)
+
+
 def delay_rate_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delay_rate_by_carrier(accepted_flights(spark, folder))
 
@@ -344,6 +355,13 @@ def _feed_json_sql() -> str:
     return f"'{{' || concat_ws(',', {members}) || '}}'"
 
 
+WEATHER_REJECT_SUMMARY_SQL = f"""
+WITH scan_weather AS ({lines.SCAN_WEATHER_SQL})
+SELECT c.file_name, count(*) AS lines, count(*) FILTER (WHERE s.accepted) AS accepted,
+       count(*) FILTER (WHERE NOT s.accepted) AS rejected
+FROM scan_weather s JOIN weather_csv c USING (line_id) GROUP BY c.file_name
+"""
+
 FEED_JSON_SQL = f"""
 SELECT row_id, streamed, {_feed_json_sql()} AS json
 FROM ({feed.CHANGES_SINCE_SQL})
