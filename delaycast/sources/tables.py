@@ -50,11 +50,12 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of the Parquet files that appear in ``folder``.
 
-    Only files named like the table are picked up, so several tables can share one landing
-    folder. New files dropped there later are processed by the running query.
+    Files named ``<name>.parquet`` or ``<name><anything>.parquet`` (say ``flight_topic-0002.parquet``)
+    are picked up, so several tables can share one landing folder. New files dropped there later
+    are processed by the running query, or by the next run from the same checkpoint.
     """
     reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -88,3 +88,17 @@ def test_last_id_state_round_trip(spark, tmp_path):
     assert events.read_last_id(spark, state) == 5
     events.record_last_id(numbered.limit(0), state, 5)
     assert events.read_last_id(spark, state) == 5
+
+
+def test_second_load_continues_after_the_stored_last_id(spark, sf001, tmp_path):
+    from delaycast.plans import service_jobs
+
+    state = str(tmp_path / "state")
+    first = service_jobs.submit_flights(spark, sf001, state)
+    n = first.count()
+    assert sorted(r["row_id"] for r in first.collect()) == list(range(1, n + 1))
+    second = service_jobs.submit_flights(spark, sf001, state)
+    assert sorted(r["row_id"] for r in second.collect()) == list(range(n + 1, 2 * n + 1))
+    published = spark.read.text(f"{state}/topic")
+    assert published.count() == 2 * n
+    assert all(r["value"].count(",") == 19 for r in published.collect())
