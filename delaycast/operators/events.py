@@ -96,7 +96,10 @@ def decimal_text(c: Column) -> Column:
     return F.when(plain.contains("E"), expanded).otherwise(plain)
 
 
-def enriched_line(columns: list[tuple[str, str]] = FLIGHT_FIELDS + [("wind_speed", "double")]) -> Column:
+ENRICHED_FIELDS = FLIGHT_FIELDS + [("wind_speed", "double")]
+
+
+def enriched_line(columns: list[tuple[str, str]] = ENRICHED_FIELDS) -> Column:
     """The 18-field hold-out line: integers plain, doubles as decimals, NULL as empty."""
     parts = []
     for name, kind in columns:

@@ -96,7 +96,8 @@ def next_in_order(df: DataFrame, key: str, name: str, groups: tuple[str, ...] =
     w = Window.partitionBy(*groups, BUCKET).orderBy(F.col(key))
     local = ranged.withColumn("_local_next", F.lead(key).over(w))
     firsts = ranged.groupBy(*groups, BUCKET).agg(F.min(key).alias("_first"))
-    following = Window.partitionBy(*groups).orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
+    following = (Window.partitionBy(*groups).orderBy(BUCKET)
+                 .rowsBetween(1, Window.unboundedFollowing))
     heads = firsts.select(*groups, BUCKET, F.min("_first").over(following).alias("_next_range"))
     joined = local.join(F.broadcast(heads), [*groups, BUCKET], "inner")
     return joined.withColumn(name, F.coalesce("_local_next", "_next_range")).drop(

@@ -100,9 +100,9 @@ def join_fanout(flights: DataFrame, weather: DataFrame) -> DataFrame:
     instead of all its copies.
     """
     f = _flights(flights)
-    per_key = weather.groupBy(F.col("airport_id").alias("_w_airport"),
-                              F.col("day").alias("_w_day"),
-                              F.col("time").alias("_w_time")).agg(F.count(F.lit(1)).alias("matches"))
+    per_key = (weather.groupBy(F.col("airport_id").alias("_w_airport"),
+                               F.col("day").alias("_w_day"), F.col("time").alias("_w_time"))
+               .agg(F.count(F.lit(1)).alias("matches")))
     cond = ((f["day_of_month"] == per_key["_w_day"])
             & (f["scheduled_departure_time"] == per_key["_w_time"])
             & (f["origin_id"] == per_key["_w_airport"]))

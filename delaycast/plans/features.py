@@ -82,8 +82,8 @@ def assemble_features(joined: DataFrame, dictionaries: DataFrame,
         F.col("_f7_index"),
         imputed_wind(wind_default),
     ]
-    return looked.select(*keys, *[s.cast("double").alias(n) for s, n in zip(slots, FEATURE_COLUMNS)],
-                         delay_label(threshold).alias("label"))
+    typed = [s.cast("double").alias(n) for s, n in zip(slots, FEATURE_COLUMNS)]
+    return looked.select(*keys, *typed, delay_label(threshold).alias("label"))
 
 
 def label_balance(labelled_split: DataFrame) -> DataFrame:

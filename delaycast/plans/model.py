@@ -89,7 +89,8 @@ def with_label(df: DataFrame, threshold: int = DELAY_THRESHOLD) -> DataFrame:
     return df.withColumn("label", (F.col("departure_delay_minutes") > threshold).cast("double"))
 
 
-def tree_pipeline(labels: dict[str, list[str]], settings: TreeSettings = TreeSettings()) -> Pipeline:
+def tree_pipeline(labels: dict[str, list[str]],
+                  settings: TreeSettings = TreeSettings()) -> Pipeline:
     tree = DecisionTreeClassifier(
         featuresCol="features", labelCol="label", predictionCol="prediction",
         impurity=settings.impurity, maxDepth=settings.max_depth, maxBins=settings.max_bins,

@@ -17,7 +17,7 @@ from delaycast.operators import categories, events, feed, reports
 from delaycast.operators.numbering import consecutive_ids
 from delaycast.plans import model, stump, table_jobs, training
 from delaycast.schemas import FLIGHT_FIELDS
-from delaycast.session import join_path, run_folder
+from delaycast.session import checkpoint, join_path, run_folder
 from delaycast.sources import lines
 from delaycast.sources.tables import stream_table
 from delaycast.streaming import runner, topic
@@ -63,12 +63,13 @@ def category_dictionaries(spark: SparkSession, folder: str,
 
 # ---- events -----------------------------------------------------------------------------------
 
-def number_submissions(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
+def number_submissions(spark: SparkSession, folder: str,
+                       state_folder: str | None = None) -> DataFrame:
     """Number accepted submissions after the stored last id and store the new last id."""
     state = join_path(_out(spark, state_folder, "submission-ids"), "last_id")
     last = events.read_last_id(spark, state)
     numbered = events.number_submissions(table_jobs.accepted_submissions(spark, folder), last)
-    numbered = numbered.select("request_id", "row_id").checkpoint()
+    numbered = checkpoint(numbered.select("request_id", "row_id"))
     events.record_last_id(numbered, state, last)
     return numbered
 
@@ -85,7 +86,7 @@ def submit_flights(spark: SparkSession, folder: str, state_folder: str | None =
 def holdout_export(spark: SparkSession, folder: str, out_folder: str | None = None,
                    single_file: bool = False) -> DataFrame:
     """Write the hold-out lines as text (replacing an earlier export) and return them."""
-    lines_df = table_jobs.holdout_export(spark, folder).checkpoint()
+    lines_df = checkpoint(table_jobs.holdout_export(spark, folder))
     events.write_lines(lines_df, _out(spark, out_folder, "holdout"), single_file)
     return lines_df
 
@@ -101,7 +102,7 @@ def _publish(events_df: DataFrame, out: str, publish_options: dict[str, str] | N
 def replay_holdout(spark: SparkSession, folder: str, out_folder: str | None = None,
                    publish_options: dict[str, str] | None = None) -> DataFrame:
     """Number the hold-out lines and publish them as channel-1 events in row id order."""
-    replayed = table_jobs.replay_holdout(spark, folder).checkpoint()
+    replayed = checkpoint(table_jobs.replay_holdout(spark, folder))
     _publish(replayed.withColumn("streamed", F.lit(events.REPLAYED)),
              _out(spark, out_folder, "replay"), publish_options)
     return replayed
@@ -110,7 +111,7 @@ def replay_holdout(spark: SparkSession, folder: str, out_folder: str | None = No
 def merge_channels(spark: SparkSession, folder: str, out_folder: str | None = None,
                    publish_options: dict[str, str] | None = None) -> DataFrame:
     """Publish replayed and submitted event lines to one topic, duplicates kept."""
-    merged = table_jobs.merge_channels(spark, folder).checkpoint()
+    merged = checkpoint(table_jobs.merge_channels(spark, folder))
     _publish(merged, _out(spark, out_folder, "merged"), publish_options)
     return merged
 
@@ -120,7 +121,7 @@ def merge_channels(spark: SparkSession, folder: str, out_folder: str | None = No
 def feed_json(spark: SparkSession, folder: str, out_folder: str | None = None,
               streamed_cursor: int = 0, submitted_cursor: int = 0) -> DataFrame:
     """Serialise the feed rows past the cursors and write them as JSON lines."""
-    objects = table_jobs.feed_json(spark, folder, streamed_cursor, submitted_cursor).checkpoint()
+    objects = checkpoint(table_jobs.feed_json(spark, folder, streamed_cursor, submitted_cursor))
     feed.write_feed_json(objects, _out(spark, out_folder, "feed"))
     return objects
 
@@ -129,7 +130,8 @@ def flight_feed_poll(spark: SparkSession, folder: str, out_folder: str | None =
                      streamed_cursor: int = 0, submitted_cursor: int = 0) -> DataFrame:
     """One poll: new feed rows as JSON lines plus the next cursors, both written; rows returned."""
     out = _out(spark, out_folder, "poll")
-    rows = table_jobs.flight_feed_poll(spark, folder, streamed_cursor, submitted_cursor).checkpoint()
+    rows = checkpoint(
+        table_jobs.flight_feed_poll(spark, folder, streamed_cursor, submitted_cursor))
     feed.write_feed_json(feed.feed_json(rows), join_path(out, "rows"))
     (table_jobs.channel_cursors(spark, folder, streamed_cursor, submitted_cursor)
      .write.mode("overwrite").parquet(join_path(out, "cursors")))

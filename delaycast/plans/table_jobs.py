@@ -16,7 +16,7 @@ from delaycast.operators import categories, events, feed, reports, topic_checks,
 from delaycast.operators.numbering import stored
 from delaycast.plans import features
 from delaycast.schemas import FEED_FIELDS, FLIGHT_FIELDS
-from delaycast.session import join_path, run_folder
+from delaycast.session import checkpoint, join_path, run_folder
 from delaycast.sources import lines, submissions
 from delaycast.sources.tables import read_table
 
@@ -177,7 +177,7 @@ def submit_and_publish(spark: SparkSession, folder: str, state_folder: str,
         join_path(state_folder, "rejected"))
     last = events.read_last_id(spark, join_path(state_folder, "last_id"))
     published = events.submit_flights(submissions.accepted_submissions(judged), last)
-    published = published.checkpoint()
+    published = checkpoint(published)
     # Reserve the ids before publishing: a failure in between leaves a gap, never a reused id.
     events.record_last_id(published, join_path(state_folder, "last_id"), last)
     events.publish_events(published.withColumn("streamed", F.lit(events.SUBMITTED)),

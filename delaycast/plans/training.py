@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators import categories, events, weather_join
 from delaycast.plans import features, model
-from delaycast.session import join_path, run_folder
+from delaycast.session import checkpoint, join_path, run_folder
 from delaycast.sources import lines
 from delaycast.sources.tables import read_table
 
@@ -188,7 +188,7 @@ def batch_score_flights(spark: SparkSession, folder: str, out_path: str | None =
     holdout = spark.read.parquet(run.joined_path).filter(~F.col("is_training"))
     scored = fitted.transform(holdout).select(
         "flight_line_id", "weather_line_id", F.col("label").alias("actual"), "prediction")
-    scored = scored.checkpoint()
+    scored = checkpoint(scored)
     scored.write.mode("append").parquet(out_path or run_folder(spark, "batch-predictions"))
     return scored
 
@@ -232,7 +232,8 @@ def tune_tree_params(spark: SparkSession, folder: str,
             for impurity in impurities:
                 settings = model.TreeSettings(impurity=impurity, max_depth=depth, max_bins=max_bins)
                 fitted = model.fit_tree(training, labels, settings)
-                reports.append(_holdout_report(fitted.transform(holdout), impurity, depth, max_bins))
+                scored = fitted.transform(holdout)
+                reports.append(_holdout_report(scored, impurity, depth, max_bins))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

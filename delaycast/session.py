@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,3 +57,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     """Join path parts with '/', keeping URI schemes such as ``s3a://`` intact."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -44,7 +44,8 @@ def flight_checks() -> list[tuple[Column, str]]:
 
 
 def _parse_staged(df: DataFrame, keys: list[str], text: str,
-                  layout: list[tuple[str, int, str]], checks: list[tuple[Column, str]]) -> DataFrame:
+                  layout: list[tuple[str, int, str]],
+                  checks: list[tuple[Column, str]]) -> DataFrame:
     """Split, clean, type and judge in separate projections.
 
     Each stage refers to the previous stage's columns by name, so every field is split, trimmed
