@@ -226,14 +226,18 @@ def tune_tree_params(spark: SparkSession, folder: str,
     joined = spark.read.parquet(run.joined_path)
     training, holdout = joined.filter("is_training"), joined.filter(~F.col("is_training"))
     labels = dictionary_labels(spark, run)
-    reports = []
-    for depth in depths:
-        for max_bins in bins:
-            for impurity in impurities:
-                settings = model.TreeSettings(impurity=impurity, max_depth=depth, max_bins=max_bins)
-                fitted = model.fit_tree(training, labels, settings)
-                scored = fitted.transform(holdout)
-                reports.append(_holdout_report(scored, impurity, depth, max_bins))
+    grid = [(impurity, depth, max_bins)
+            for depth in depths for max_bins in bins for impurity in impurities]
+
+    def fit_and_score(setting: tuple[str, int, int]) -> DataFrame:
+        impurity, depth, max_bins = setting
+        settings = model.TreeSettings(impurity=impurity, max_depth=depth, max_bins=max_bins)
+        fitted = model.fit_tree(training, labels, settings)
+        return checkpoint(_holdout_report(fitted.transform(holdout), impurity, depth, max_bins))
+
+    # Independent fits run side by side from a few driver threads.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        reports = list(pool.map(fit_and_score, grid))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
