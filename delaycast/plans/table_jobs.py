@@ -208,6 +208,32 @@ def unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
                                           category_dictionaries(spark, folder))
 
 
+def submission_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected submissions per logging day and error, to spot client bugs and bad releases."""
+    requests = read_table(spark, folder, "submissions")
+    judged = submissions.validate_submissions(requests, keep=("received_at",))
+    return (judged.filter(~F.col("accepted"))
+            .groupBy(F.to_date("received_at").alias("day"), "error")
+            .agg(F.count(F.lit(1)).alias("requests")))
+
+
+def asof_coverage(spark: SparkSession, folder: str, max_gap_minutes: int = 60) -> DataFrame:
+    """Per origin airport: readable flights, flights the exact weather join matches, and flights
+    the as-of join matches, to judge how much wind the as-of feature recovers."""
+    flights = stored(accepted_flights(spark, folder))
+    weather = accepted_weather(spark, folder)
+    exact = (weather_join.flight_weather_join(flights, weather)
+             .select("flight_line_id").distinct().withColumn("_exact", F.lit(True)))
+    asof = (weather_join.asof_weather_join(flights, weather, max_gap_minutes)
+            .select("flight_line_id", F.col("weather_line_id").isNotNull().alias("_asof")))
+    per_flight = (flights.select(F.col("line_id").alias("flight_line_id"), "origin_id")
+                  .join(exact, "flight_line_id", "left").join(asof, "flight_line_id", "left"))
+    return (per_flight.groupBy("origin_id").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("_exact"), 1)).alias("exact_matched"),
+        F.count(F.when(F.col("_asof"), 1)).alias("asof_matched")))
+
+
 # ---- flight reports ---------------------------------------------------------------------------
 
 def flight_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,6 +388,25 @@ SELECT c.file_name, count(*) AS lines, count(*) FILTER (WHERE s.accepted) AS acc
 FROM scan_weather s JOIN weather_csv c USING (line_id) GROUP BY c.file_name
 """
 
+SUBMISSION_REJECT_SUMMARY_SQL = f"""
+WITH v AS ({submissions.VALIDATE_SUBMISSIONS_SQL})
+SELECT CAST(s.received_at AS DATE) AS day, v.error, count(*) AS requests
+FROM v JOIN submissions s USING (request_id) WHERE NOT v.accepted
+GROUP BY CAST(s.received_at AS DATE), v.error
+"""
+
+ASOF_COVERAGE_SQL = f"""
+WITH j AS ({weather_join.FLIGHT_WEATHER_JOIN_SQL}),
+a AS ({weather_join.ASOF_WEATHER_JOIN_SQL}),
+scan_flights AS ({lines.SCAN_FLIGHTS_SQL}),
+f AS (SELECT line_id, origin_id FROM scan_flights WHERE accepted)
+SELECT f.origin_id, count(*) AS flights,
+       count(*) FILTER (WHERE f.line_id IN (SELECT flight_line_id FROM j)) AS exact_matched,
+       count(*) FILTER (WHERE f.line_id IN (SELECT flight_line_id FROM a
+                                            WHERE weather_line_id IS NOT NULL)) AS asof_matched
+FROM f GROUP BY f.origin_id
+"""
+
 FEED_JSON_SQL = f"""
 SELECT row_id, streamed, {_feed_json_sql()} AS json
 FROM ({feed.CHANGES_SINCE_SQL})
