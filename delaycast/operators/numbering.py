@@ -64,8 +64,10 @@ def consecutive_ids(df: DataFrame, key: str, name: str, start: int | Column = 1,
                     groups: tuple[str, ...] = (), buckets: int | None = None) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in order of ``key`` (then ``tie_breakers``).
 
-    With ``groups`` the numbering restarts within each group. ``descending`` numbers the largest
-    key first. Every row gets a distinct number; the numbering has no gaps.
+    With ``groups`` the numbering restarts within each group; groups are meant to be few (such
+    as the two channels), since the per-range offset table has one row per group and range and
+    is broadcast. ``descending`` numbers the largest key first. Every row gets a distinct number;
+    the numbering has no gaps.
     """
     ordered_key = F.col(key).desc() if descending else F.col(key).asc()
     order = [ordered_key, *[col_of(t) for t in tie_breakers]]

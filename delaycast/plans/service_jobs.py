@@ -200,7 +200,8 @@ def status_boards(spark: SparkSession, folder: str) -> DataFrame:
         "destination", "departure", "arrival", "status")
     counts = feed.channel_counts(stored).withColumnRenamed("rows", "channel_rows")
     boards = replayed_rows.unionByName(submitted_rows)
-    return boards.join(F.broadcast(counts), "streamed", "left")
+    # One row per channel value present; adaptive execution broadcasts it once measured small.
+    return boards.join(counts, "streamed", "left")
 
 
 def wind_stump(spark: SparkSession, folder: str) -> DataFrame:
