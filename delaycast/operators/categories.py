@@ -89,7 +89,7 @@ def dictionary_labels(dictionaries: DataFrame) -> dict[str, list[str]]:
     return labels
 
 
-# Reference SQL (DuckDB), over the raw flight_csv table.
+# DuckDB statements of the same results, used by the tests; they read the raw flight_csv table.
 DISTINCT_CATEGORIES_SQL = f"""
 WITH scan_flights AS ({SCAN_FLIGHTS_SQL}),
 f AS (SELECT * FROM scan_flights WHERE accepted)

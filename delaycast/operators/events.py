@@ -156,7 +156,7 @@ def publish_events(events: DataFrame, options: dict[str, str], fmt: str = "kafka
          .write.mode("append").format(fmt).save(options["path"]))
 
 
-# Reference SQL (DuckDB) over the raw submissions table.
+# DuckDB statements of the same results, used by the tests; they read the raw submissions table.
 NUMBER_SUBMISSIONS_SQL = f"""
 WITH v AS ({VALIDATE_SUBMISSIONS_SQL})
 SELECT request_id, CAST(row_number() OVER (ORDER BY request_id) AS BIGINT) AS row_id

@@ -148,7 +148,8 @@ def approx_delay_quantiles(flights: DataFrame, accuracy: int = 10000) -> DataFra
                 F.col("_q")[1].cast("double").alias("p90")))
 
 
-# Reference SQL (DuckDB) over the raw prediction_log and flight_csv tables.
+# DuckDB statements of the same results, used by the tests; they read the raw prediction_log and
+# flight_csv tables.
 _LABELLED = "SELECT * FROM prediction_log WHERE actual IS NOT NULL AND prediction IS NOT NULL"
 
 CONFUSION_COUNTS_SQL = f"""

@@ -72,7 +72,8 @@ def unseen_categories(decoded: DataFrame, dictionaries: DataFrame) -> DataFrame:
     return counted.join(known, ["feature", "key"], "left_anti")
 
 
-# Reference SQL (DuckDB) over the raw flight_topic and flight_csv tables.
+# DuckDB statements of the same results, used by the tests; they read the raw flight_topic and
+# flight_csv tables.
 TOPIC_REDELIVERIES_SQL = """
 SELECT value, count(*) AS copies, min(published_at) AS first_at, max(published_at) AS last_at
 FROM flight_topic GROUP BY value HAVING count(*) > 1

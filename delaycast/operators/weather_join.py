@@ -118,7 +118,8 @@ def weather_duplicate_keys(weather: DataFrame) -> DataFrame:
             .filter("observations >= 2"))
 
 
-# Reference SQL (DuckDB), over the raw tables flight_csv and weather_csv.
+# DuckDB statements of the same results, used by the tests; they read the raw tables flight_csv
+# and weather_csv.
 _ACCEPTED = f"""
 scan_flights AS ({SCAN_FLIGHTS_SQL}),
 scan_weather AS ({SCAN_WEATHER_SQL}),

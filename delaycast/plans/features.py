@@ -94,7 +94,8 @@ def label_balance(labelled_split: DataFrame) -> DataFrame:
         .withColumn("delayed_share", (F.col("delayed") / F.col("rows")).cast("double")))
 
 
-# Reference SQL (DuckDB) over the raw flight_csv and weather_csv tables.
+# DuckDB statements of the same results, used by the tests; they read the raw flight_csv and
+# weather_csv tables.
 TRAIN_TEST_SPLIT_SQL = f"""
 WITH j AS ({FLIGHT_WEATHER_JOIN_SQL})
 SELECT flight_line_id, weather_line_id,

@@ -1,4 +1,4 @@
-"""A depth-one delay tree on imputed wind: an exactly checkable reference model.
+"""A depth-one delay tree on imputed wind: an exactly checkable baseline model.
 
 Candidate thresholds are midpoints between consecutive distinct wind values; rows at or below a
 threshold go left. The chosen threshold minimises the weighted Gini impurity
@@ -52,7 +52,8 @@ def wind_stump(features: DataFrame, value: str = "f8", label: str = "label") ->
         "b.left_prediction", "b.right_prediction", "b.gini")
 
 
-# Reference SQL (DuckDB) over the raw flight_csv and weather_csv tables.
+# DuckDB statements of the same results, used by the tests; they read the raw flight_csv and
+# weather_csv tables.
 WIND_STUMP_SQL = f"""
 WITH a AS ({ASSEMBLE_FEATURES_SQL}),
 pv AS (SELECT f8 AS v, count(*) FILTER (WHERE label = 0.0) AS n0,

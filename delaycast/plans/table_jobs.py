@@ -332,7 +332,7 @@ def board_order(spark: SparkSession, folder: str) -> DataFrame:
     return feed.board_order(predictions(spark, folder))
 
 
-# ---- reference SQL (DuckDB) for the composed jobs above ---------------------------------------
+# ---- DuckDB statements of the composed jobs above, used by the tests ----------------------
 
 def _holdout_line_sql() -> str:
     parts = []

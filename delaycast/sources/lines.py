@@ -138,7 +138,7 @@ def rejected_rows(scanned: DataFrame, raw: DataFrame, key: str | list[str],
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the parsers, used by the tests as an independent statement of the
+# DuckDB statements of the parsers, used by the tests as an independent statement of the
 # same rules. Each query reads the raw table registered under its own name.
 
 WHITESPACE_SQL = " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE)

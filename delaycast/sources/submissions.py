@@ -85,7 +85,7 @@ def rejected_submissions(judged: DataFrame) -> DataFrame:
         *[c for c in judged.columns if c not in SUBMISSION_FIELDS and c != "accepted"])
 
 
-# Reference SQL (DuckDB): the same rules over the raw ``submissions`` table.
+# DuckDB statement of the same rules, used by the tests; it reads the raw ``submissions`` table.
 def _field_checks_sql(name: str) -> str:
     path = f"'$.{name}'"
     return (f"WHEN json_type(body, {path}) IS NULL OR json_type(body, {path}) = 'NULL' "
