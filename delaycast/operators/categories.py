@@ -6,15 +6,16 @@ from all readable flights, before the weather join and the split, so a code seen
 rows still has an index.
 
 The distinct step aggregates map-side, so the shuffle carries at most one row per code per task;
-the numbering window then runs over the distinct codes only, whose number is the number of
-carriers plus airports, not the number of flights.
+the numbering then runs over the distinct codes only, range-partitioned so no task sorts a whole
+dictionary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.operators.numbering import ordered_ids
 from delaycast.schemas import CATEGORY_FEATURES
 from delaycast.sources.lines import SCAN_FLIGHTS_SQL
 
@@ -49,10 +50,13 @@ def approx_category_cardinality(flights: DataFrame, relative_sd: float = 0.01) -
 
 
 def category_dictionaries(flights: DataFrame) -> DataFrame:
-    """(feature, key, integer_value) with keys of each feature numbered 0.. in code-point order."""
-    order = Window.partitionBy("feature").orderBy(F.col("key"))
-    return distinct_categories(flights).withColumn(
-        "integer_value", (F.row_number().over(order) - 1).cast("bigint"))
+    """(feature, key, integer_value) with keys of each feature numbered 0.. in code-point order.
+
+    The distinct codes are range-partitioned and numbered per range (see ``ordered_ids``), so
+    even a dictionary with very many airports is not sorted in one task.
+    """
+    return ordered_ids(distinct_categories(flights), order=("key",), name="integer_value",
+                       start=0, groups=("feature",)).select("feature", "key", "integer_value")
 
 
 def save_dictionaries(dictionaries: DataFrame, folder: str) -> dict[str, str]:

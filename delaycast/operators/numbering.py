@@ -136,3 +136,28 @@ def running_totals(df: DataFrame, key: str, columns: tuple[str, ...],
         *[c for c in df.columns],
         *[(F.col(f"_before_{c}") + F.col(f"_local_{c}")).alias(f"cum_{c}") for c in columns],
         *[F.col(f"total_{c}") for c in columns], *nxt)
+
+
+def ordered_ids(df: DataFrame, order: tuple[str, ...], name: str, start: int = 0,
+                groups: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
+    """Number rows ``start, start + 1, ...`` within each group in ascending ``order``.
+
+    Works for any sortable key, strings included: the rows are range-partitioned on
+    (groups, order) and stored once, so the partition index is a fixed range id; each range is
+    numbered in its own task and per-range offsets come from a table with one row per
+    (group, range).
+    """
+    n = partitions or default_buckets(df)
+    ranged = stored(df.repartitionByRange(n, *groups, *order)
+                    .withColumn(BUCKET, F.spark_partition_id()))
+    w = Window.partitionBy(*groups, BUCKET).orderBy(*[F.col(c) for c in order])
+    local = ranged.withColumn("_local_n", F.row_number().over(w))
+    counts = ranged.groupBy(*groups, BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    before = Window.partitionBy(*groups).orderBy(BUCKET).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, BUCKET,
+                            F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0))
+                            .alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), [*groups, BUCKET], "inner")
+    return numbered.withColumn(name, (F.lit(start) + F.col("_offset") + F.col("_local_n") - 1)
+                               .cast("bigint")).drop(BUCKET, "_local_n", "_offset")

@@ -160,3 +160,16 @@ def test_cursors_and_polls(spark):
     empty = stored.limit(0)
     assert {r["streamed"]: r["cursor"] for r in feed.channel_cursors(empty, 4, 9).collect()} == \
         {"1": 4, "0": 9}
+
+
+def test_ordered_ids_number_strings_in_code_point_order(spark):
+    rng = random.Random(9)
+    alphabet = "ABCabcXYZxyz019é"
+    keys = {(g, "".join(rng.choice(alphabet) for _ in range(rng.randrange(1, 4))))
+            for g in ("carrier", "origin", "destination") for _ in range(60)}
+    df = spark.createDataFrame(sorted(keys), "feature STRING, key STRING")
+    got = {(r["feature"], r["key"]): r["integer_value"] for r in numbering.ordered_ids(
+        df, order=("key",), name="integer_value", groups=("feature",), partitions=5).collect()}
+    for feature in ("carrier", "origin", "destination"):
+        ordered = sorted(k for f, k in keys if f == feature)
+        assert [got[(feature, k)] for k in ordered] == list(range(len(ordered)))
