@@ -29,19 +29,26 @@ def _labelled(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("actual").isNotNull() & F.col("prediction").isNotNull())
 
 
-def confusion_counts(predictions: DataFrame) -> DataFrame:
+def _channel(predictions: DataFrame, channel: str | None) -> DataFrame:
+    return predictions if channel is None else predictions.filter(F.col("streamed") == channel)
+
+
+def confusion_counts(predictions: DataFrame, channel: str | None = None) -> DataFrame:
     """The notebook's ratio query: rows per (prediction, actual) cell, labelled by verdict.
 
-    Only ``predicted`` and ``count`` are returned, so 'Incorrect' can appear twice.
+    Only ``predicted`` and ``count`` are returned, so 'Incorrect' can appear twice. Submissions
+    are stored with ``actual`` 0.0 although their delay is unknown; pass ``channel="1"`` to judge
+    replayed flights only.
     """
-    cells = _labelled(predictions).groupBy("prediction", "actual").agg(
+    cells = _labelled(_channel(predictions, channel)).groupBy("prediction", "actual").agg(
         F.count("prediction").alias("count"))
     return cells.select(_verdict(F.col("prediction"), F.col("actual")).alias("predicted"), "count")
 
 
-def accuracy_ratio(predictions: DataFrame) -> DataFrame:
-    """Rows per verdict and each verdict's share of all labelled predictions."""
-    per_verdict = (_labelled(predictions)
+def accuracy_ratio(predictions: DataFrame, channel: str | None = None) -> DataFrame:
+    """Rows per verdict and each verdict's share of all labelled predictions (of one channel
+    when ``channel`` is given)."""
+    per_verdict = (_labelled(_channel(predictions, channel))
                    .groupBy(_verdict(F.col("prediction"), F.col("actual")).alias("predicted"))
                    .agg(F.count(F.lit(1)).alias("count")))
     # At most two verdict rows, so the un-partitioned window sums a tiny table.

@@ -80,3 +80,12 @@ def test_delay_rate_and_reject_summary(spark):
                                     "file_name STRING, accepted BOOLEAN")
     summary = {r["file_name"]: tuple(r)[1:] for r in reports.flight_reject_summary(scanned).collect()}
     assert summary == {"f1": (2, 1, 1), "f2": (1, 0, 1)}
+
+
+def test_channel_filter_leaves_submissions_out(spark):
+    rows = [_record(1, "1", 10, 0.0, 0.0), _record(2, "1", 90, 1.0, 0.0), _record(1, "0", -1, 0.0, 1.0)]
+    stored = spark.createDataFrame(rows, PREDICTION_LOG_SCHEMA)
+    replayed = sorted(tuple(r) for r in reports.confusion_counts(stored, channel="1").collect())
+    assert replayed == [("Correct", 1), ("Incorrect", 1)]
+    shares = {r["predicted"]: r["share"] for r in reports.accuracy_ratio(stored, "1").collect()}
+    assert shares == {"Correct": 0.5, "Incorrect": 0.5}
