@@ -113,11 +113,6 @@ def fit_tree(training: DataFrame, labels: dict[str, list[str]],
     return tree_pipeline(labels, settings).fit(training)
 
 
-def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Apply the pipeline and keep ``keep`` plus ``prediction`` (0.0 on time, 1.0 delayed)."""
-    return model.transform(rows).select(*keep, "prediction")
-
-
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -141,14 +141,6 @@ def holdout_export(spark: SparkSession, folder: str) -> DataFrame:
     return events.holdout_lines(holdout_rows(spark, folder))
 
 
-def write_holdout_export(spark: SparkSession, folder: str, out_folder: str | None = None,
-                         single_file: bool = False) -> str:
-    """Export the hold-out lines as text files and return the export folder."""
-    out = out_folder or run_folder(spark, "holdout")
-    events.write_lines(holdout_export(spark, folder), out, single_file)
-    return out
-
-
 # ---- events -----------------------------------------------------------------------------------
 
 def number_submissions(spark: SparkSession, folder: str, last_id: int = 0) -> DataFrame:

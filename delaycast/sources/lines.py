@@ -129,14 +129,6 @@ def accepted_rows(scanned: DataFrame) -> DataFrame:
     return scanned.filter("accepted").drop("accepted", "reject_reason")
 
 
-def rejected_rows(scanned: DataFrame, raw: DataFrame, key: str | list[str],
-                  text_column: str) -> DataFrame:
-    """Rejected rows joined back to their original text for a reject sink."""
-    keys = [key] if isinstance(key, str) else key
-    bad = scanned.filter(~F.col("accepted")).select(*keys, "reject_reason")
-    return bad.join(raw.select(*keys, text_column), keys, "inner")
-
-
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements of the parsers, used by the tests as an independent statement of the
 # same rules. Each query reads the raw table registered under its own name.

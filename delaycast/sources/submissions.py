@@ -80,11 +80,6 @@ def accepted_submissions(judged: DataFrame) -> DataFrame:
     return judged.filter("accepted").drop("accepted", "error")
 
 
-def rejected_submissions(judged: DataFrame) -> DataFrame:
-    return judged.filter(~F.col("accepted")).select(
-        *[c for c in judged.columns if c not in SUBMISSION_FIELDS and c != "accepted"])
-
-
 # DuckDB statement of the same rules, used by the tests; it reads the raw ``submissions`` table.
 def _field_checks_sql(name: str) -> str:
     path = f"'$.{name}'"

@@ -59,8 +59,3 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
-
-
-def stream_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a folder of Parquet part files, written by another job, as a stream."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(path)
