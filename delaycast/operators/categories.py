@@ -60,12 +60,16 @@ def category_dictionaries(flights: DataFrame) -> DataFrame:
 
 
 def save_dictionaries(dictionaries: DataFrame, folder: str) -> dict[str, str]:
-    """Write one table per feature (``key``, ``integer_value``) under ``folder``, replacing it."""
+    """Write one table per feature (``key``, ``integer_value``) under a new ``folder``.
+
+    Existing output is never replaced in place: each build writes its own folder, and the
+    fitted pipeline carries the dictionaries it was trained with.
+    """
     paths = {}
     for feature in CATEGORY_FEATURES:
         path = f"{folder.rstrip('/')}/{feature}"
         (dictionaries.filter(F.col("feature") == feature).select("key", "integer_value")
-         .coalesce(1).write.mode("overwrite").parquet(path))
+         .coalesce(1).write.mode("errorifexists").parquet(path))
         paths[feature] = path
     return paths
 

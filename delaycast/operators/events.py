@@ -115,7 +115,7 @@ def holdout_lines(holdout: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the ``line`` column as text files, replacing an earlier export.
+    """Write the ``line`` column as text files into a new folder (an earlier export is kept).
 
     Output is parallel by default; ``single_file`` funnels it through one task and is meant for
     small exports only.
@@ -123,7 +123,7 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
     out = lines.select("line")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.mode("errorifexists").text(path)
 
 
 def replay_holdout(lines: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def fit_tree(training: DataFrame, labels: dict[str, list[str]],
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -29,8 +29,8 @@ def _out(spark: SparkSession, out_folder: str | None, name: str) -> str:
 
 def _split_by_verdict(spark: SparkSession, judged: DataFrame, path: str, flag: str) -> DataFrame:
     """Write accepted and rejected rows to separate folders (one write, partitioned by the flag)
-    and return them read back in the original column order."""
-    judged.write.mode("overwrite").partitionBy(flag).parquet(path)
+    under a new ``path`` and return them read back in the original column order."""
+    judged.write.mode("errorifexists").partitionBy(flag).parquet(path)
     stored = spark.read.parquet(path).withColumn(flag, F.col(flag).cast("boolean"))
     return stored.select(*judged.columns)
 
@@ -134,7 +134,7 @@ def flight_feed_poll(spark: SparkSession, folder: str, out_folder: str | None =
         table_jobs.flight_feed_poll(spark, folder, streamed_cursor, submitted_cursor))
     feed.write_feed_json(feed.feed_json(rows), join_path(out, "rows"))
     (table_jobs.channel_cursors(spark, folder, streamed_cursor, submitted_cursor)
-     .write.mode("overwrite").parquet(join_path(out, "cursors")))
+     .write.mode("errorifexists").parquet(join_path(out, "cursors")))
     return rows
 
 
@@ -265,7 +265,7 @@ def periodic_retrain(spark: SparkSession, folder: str, out_folder: str | None =
           new_path if keep_new else run.model_path)],
         "new_model STRING, training_rows BIGINT, holdout_rows BIGINT, current_error DOUBLE, "
         "new_error DOUBLE, model_in_use STRING")
-    report.write.mode("overwrite").parquet(join_path(out, "pointer"))
+    report.write.mode("errorifexists").parquet(join_path(out, "pointer"))
     return spark.read.parquet(join_path(out, "pointer"))
 
 
@@ -298,11 +298,9 @@ def incremental_model_update(spark: SparkSession, folder: str,
                    F.sum("label").cast("bigint").alias("new_delayed")))
     counts_path = join_path(out, "new_counts")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
-
-    runner.finish(runner.to_batches(leaves, write, join_path(out, "_checkpoints"), "complete"))
-    new = spark.read.parquet(counts_path)
+    runner.finish(runner.to_batches(leaves, runner.write_batch(counts_path),
+                                    join_path(out, "_checkpoints"), "complete"))
+    new = runner.latest_batch(spark, counts_path)
     merged = base.join(new, "leaf", "left").fillna(0, ["new_rows", "new_delayed"])
     delayed = F.col("training_delayed") + F.col("new_delayed")
     total = F.col("training_rows") + F.col("new_rows")

@@ -60,7 +60,7 @@ def store_scan(spark: SparkSession, scanned: DataFrame, path: str) -> DataFrame:
     """Write a scan once, split into ``accepted=true|false`` folders, and return the accepted
     rows read back. Rejected rows keep their original text and reason for inspection."""
     (scanned.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
-     .write.mode("overwrite").partitionBy("accepted").parquet(path))
+     .write.mode("errorifexists").partitionBy("accepted").parquet(path))
     stored = spark.read.parquet(path)
     return stored.filter(F.col("accepted") == F.lit(True)).drop("accepted", "reject_reason", "line")
 
@@ -78,7 +78,7 @@ def prepare_training_data(spark: SparkSession, folder: str, run: TrainingRun) ->
     flights, weather = scan_inputs(spark, folder, run)
     categories.save_dictionaries(categories.category_dictionaries(flights), run.dictionaries_path)
     joined = features.train_test_split(weather_join.flight_weather_join(flights, weather))
-    model.with_label(joined).write.mode("overwrite").parquet(run.joined_path)
+    model.with_label(joined).write.mode("errorifexists").parquet(run.joined_path)
     return spark.read.parquet(run.joined_path)
 
 

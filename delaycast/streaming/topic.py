@@ -63,10 +63,8 @@ def dedup_stream(messages: DataFrame, out_path: str, checkpoint: str,
     changed = state.select("value", "_first.topic_partition", "_first.msg_offset",
                            "_first.published_at", "copies")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(runner.batch_folder(out_path, batch_id))
-
-    return runner.to_batches(changed, write, checkpoint, output_mode="update", trigger=trigger)
+    return runner.to_batches(changed, runner.write_batch(out_path), checkpoint,
+                             output_mode="update", trigger=trigger)
 
 
 def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
