@@ -44,12 +44,14 @@ def scan_flights(spark: SparkSession, folder: str, out_folder: str | None = None
 
 
 def scan_weather(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Scan weather lines; accepted and rejected rows land in separate folders."""
     out = _out(spark, out_folder, "weather-scan")
     return _split_by_verdict(spark, table_jobs.scan_weather(spark, folder), out, "accepted")
 
 
 def validate_submissions(spark: SparkSession, folder: str,
                          out_folder: str | None = None) -> DataFrame:
+    """Judge submissions; accepted and rejected requests land in separate folders."""
     out = _out(spark, out_folder, "submission-check")
     return _split_by_verdict(spark, table_jobs.validate_submissions(spark, folder), out, "accepted")
 
@@ -205,6 +207,7 @@ def status_boards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wind_stump(spark: SparkSession, folder: str) -> DataFrame:
+    """The depth-one wind tree over all joined rows (see ``plans.stump``)."""
     return stump.wind_stump(table_jobs.assemble_features(spark, folder))
 
 

@@ -24,22 +24,29 @@ from delaycast.sources.tables import read_table
 # ---- scans ------------------------------------------------------------------------------------
 
 def scan_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flight line typed, or rejected with a reason (all 17 fields NULL)."""
     return lines.scan_flights(read_table(spark, folder, "flight_csv"))
 
 
 def scan_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every weather line typed (station, date, time, wind, record type), or rejected with a
+    reason.
+    """
     return lines.scan_weather(read_table(spark, folder, "weather_csv"))
 
 
 def accepted_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable flights only, without the verdict columns."""
     return lines.accepted_rows(scan_flights(spark, folder))
 
 
 def accepted_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable observations only, without the verdict columns."""
     return lines.accepted_rows(scan_weather(spark, folder))
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic message decoded into row id, channel and the 18 flight fields, or rejected."""
     return lines.decode_events(read_table(spark, folder, "flight_topic"))
 
 
@@ -50,56 +57,68 @@ def accepted_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every posted submission judged: the nine values when accepted, the first error otherwise."""
     return submissions.validate_submissions(read_table(spark, folder, "submissions"))
 
 
 def accepted_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted submissions with their nine values."""
     return submissions.accepted_submissions(validate_submissions(spark, folder))
 
 
 def predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored prediction records."""
     return read_table(spark, folder, "prediction_log")
 
 
 # ---- joins and categories ---------------------------------------------------------------------
 
 def flight_weather_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable flights with the wind of every observation at their origin, day and minute."""
     return weather_join.flight_weather_join(accepted_flights(spark, folder),
                                             accepted_weather(spark, folder))
 
 
 def asof_weather_join(spark: SparkSession, folder: str, max_gap_minutes: int = 60) -> DataFrame:
+    """Each readable flight with the latest observation at most an hour before departure."""
     return weather_join.asof_weather_join(accepted_flights(spark, folder),
                                           accepted_weather(spark, folder), max_gap_minutes)
 
 
 def unmatched_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable flights that the exact weather join drops."""
     return weather_join.unmatched_flights(accepted_flights(spark, folder),
                                           accepted_weather(spark, folder))
 
 
 def join_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights that the exact weather join multiplies, with their number of matches."""
     return weather_join.join_fanout(accepted_flights(spark, folder),
                                     accepted_weather(spark, folder))
 
 
 def weather_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather join keys held by several observations, with distinct wind values."""
     return weather_join.weather_duplicate_keys(accepted_weather(spark, folder))
 
 
 def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct carriers, origins and destinations of all readable flights."""
     return categories.distinct_categories(accepted_flights(spark, folder))
 
 
 def category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of codes per category: the arities of the model's category slots."""
     return categories.category_cardinality(accepted_flights(spark, folder))
 
 
 def approx_category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of codes per category, for very large inputs."""
     return categories.approx_category_cardinality(accepted_flights(spark, folder))
 
 
 def category_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-to-index dictionaries of carriers, origins and destinations."""
     return categories.category_dictionaries(accepted_flights(spark, folder))
 
 
@@ -114,6 +133,7 @@ def build_and_save_dictionaries(spark: SparkSession, folder: str,
 # ---- features ---------------------------------------------------------------------------------
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Training or hold-out side of each joined row, by a seeded hash of the flight key."""
     return features.train_test_split(flight_weather_join(spark, folder)).select(
         "flight_line_id", "weather_line_id", "is_training")
 
@@ -127,36 +147,43 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed and on-time joined rows on each side of the split."""
     joined = features.train_test_split(flight_weather_join(spark, folder))
     labelled = joined.withColumn("label", features.delay_label())
     return features.label_balance(labelled)
 
 
 def holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined rows on the hold-out side of the split."""
     split = features.train_test_split(flight_weather_join(spark, folder))
     return split.filter(~F.col("is_training")).drop("is_training")
 
 
 def holdout_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out rows as 18-field CSV lines for replay."""
     return events.holdout_lines(holdout_rows(spark, folder))
 
 
 # ---- events -----------------------------------------------------------------------------------
 
 def number_submissions(spark: SparkSession, folder: str, last_id: int = 0) -> DataFrame:
+    """Consecutive ids for accepted submissions, after ``last_id``."""
     return events.number_submissions(accepted_submissions(spark, folder), last_id).select(
         "request_id", "row_id")
 
 
 def submit_flights(spark: SparkSession, folder: str, last_id: int = 0) -> DataFrame:
+    """Accepted submissions numbered after ``last_id`` and encoded as channel-0 event lines."""
     return events.submit_flights(accepted_submissions(spark, folder), last_id)
 
 
 def replay_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out lines numbered 1..n and encoded as channel-1 event lines."""
     return events.replay_holdout(holdout_export(spark, folder))
 
 
 def merge_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Replayed and submitted event lines together, duplicates kept."""
     return events.merge_channels(replay_holdout(spark, folder), submit_flights(spark, folder))
 
 
@@ -180,22 +207,27 @@ def submit_and_publish(spark: SparkSession, folder: str, state_folder: str,
 # ---- topic checks -----------------------------------------------------------------------------
 
 def topic_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Event lines delivered more than once, with copies and time span."""
     return topic_checks.topic_redeliveries(read_table(spark, folder, "flight_topic"))
 
 
 def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct event line once: its earliest copy and how many copies arrived."""
     return topic_checks.first_copies(read_table(spark, folder, "flight_topic"))
 
 
 def row_id_restarts(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel row ids that carry different event lines (restarted counters)."""
     return topic_checks.row_id_restarts(accepted_events(spark, folder))
 
 
 def channel_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of row ids missing in each channel."""
     return topic_checks.channel_id_gaps(accepted_events(spark, folder))
 
 
 def unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes in readable events that the training dictionaries lack, with message counts."""
     return topic_checks.unseen_categories(accepted_events(spark, folder),
                                           category_dictionaries(spark, folder))
 
@@ -229,6 +261,7 @@ def asof_coverage(spark: SparkSession, folder: str, max_gap_minutes: int = 60) -
 # ---- flight reports ---------------------------------------------------------------------------
 
 def flight_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight lines read, accepted and rejected per source file."""
     scanned = lines.scan_flights(read_table(spark, folder, "flight_csv"), keep=("file_name",))
     return reports.flight_reject_summary(scanned)
 
@@ -240,48 +273,59 @@ def weather_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delay_rate_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of readable flights per carrier that left more than 40 minutes late."""
     return reports.delay_rate_by_carrier(accepted_flights(spark, folder))
 
 
 def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of departure delay per carrier."""
     return reports.approx_delay_quantiles(accepted_flights(spark, folder))
 
 
 # ---- prediction reports -----------------------------------------------------------------------
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The notebook's ratio query: rows per (prediction, actual) cell with the verdict."""
     return reports.confusion_counts(predictions(spark, folder))
 
 
 def accuracy_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and share per verdict, Correct or Incorrect."""
     return reports.accuracy_ratio(predictions(spark, folder))
 
 
 def prediction_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The notebook's detail listing with a Correct/Incorrect verdict per record."""
     return reports.prediction_detail(predictions(spark, folder))
 
 
 def prediction_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of labelled predictions that miss, per channel."""
     return reports.prediction_error_rate(predictions(spark, folder))
 
 
 def delay_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed replayed flights and how many the stored predictions caught."""
     return reports.delay_recall(predictions(spark, folder))
 
 
 def baseline_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Model error beside the error of always predicting on time, on replayed flights."""
     return reports.baseline_error(predictions(spark, folder))
 
 
 def confusion_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion cells of replayed flights per carrier."""
     return reports.confusion_by_carrier(predictions(spark, folder))
 
 
 def daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of replayed-flight predictions per day of month."""
     return reports.daily_accuracy(predictions(spark, folder))
 
 
 def prediction_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction records stored more than once."""
     return reports.prediction_duplicates(predictions(spark, folder))
 
 
@@ -289,38 +333,46 @@ def prediction_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def changes_since(spark: SparkSession, folder: str, streamed_cursor: int = 0,
                   submitted_cursor: int = 0) -> DataFrame:
+    """Stored predictions past the two channel cursors."""
     return feed.changes_since(predictions(spark, folder), streamed_cursor, submitted_cursor)
 
 
 def flight_feed_poll(spark: SparkSession, folder: str, streamed_cursor: int = 0,
                      submitted_cursor: int = 0) -> DataFrame:
+    """One feed poll: stored predictions past the cursors as 13-field feed rows."""
     return feed.flight_feed_poll(predictions(spark, folder), streamed_cursor, submitted_cursor)
 
 
 def feed_json(spark: SparkSession, folder: str, streamed_cursor: int = 0,
               submitted_cursor: int = 0) -> DataFrame:
+    """Feed rows past the cursors as JSON objects."""
     return feed.feed_json(flight_feed_poll(spark, folder, streamed_cursor, submitted_cursor))
 
 
 def channel_cursors(spark: SparkSession, folder: str, streamed_cursor: int = 0,
                     submitted_cursor: int = 0) -> DataFrame:
+    """Next cursors: the highest row id per channel, never below the previous cursors."""
     return feed.channel_cursors(predictions(spark, folder), streamed_cursor, submitted_cursor)
 
 
 def channel_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stored records per channel."""
     return feed.channel_counts(predictions(spark, folder))
 
 
 def streamed_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Board of replayed flights with clock times and a verdict from the raw delay."""
     return feed.streamed_board(predictions(spark, folder))
 
 
 def submission_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending, On time or Delay for each accepted submission."""
     numbered = events.number_submissions(accepted_submissions(spark, folder), 0)
     return feed.submission_status(numbered, predictions(spark, folder))
 
 
 def board_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Board positions: replayed flights by id, submissions newest first."""
     return feed.board_order(predictions(spark, folder))
 
 

@@ -83,6 +83,7 @@ def prepare_training_data(spark: SparkSession, folder: str, run: TrainingRun) ->
 
 
 def dictionary_labels(spark: SparkSession, run: TrainingRun) -> dict[str, list[str]]:
+    """The run's dictionary codes in index order, per feature."""
     return categories.dictionary_labels(categories.load_dictionaries(spark, run.dictionaries_path))
 
 
