@@ -63,23 +63,25 @@ _INDEXED_SLOTS = {"carrier": "f4", "origin": "f6", "destination": "f7"}
 
 
 def feature_stages(labels: dict[str, list[str]], max_bins: int) -> list:
-    """The stages that turn typed flight columns into the ``features`` vector."""
+    """The stages that turn typed flight columns into the ``features`` vector.
+
+    A categorical slot with more values than ``max_bins`` enters the vector as a plain number.
+    """
     day_labels = [str(d) for d in range(1, DAY_OF_MONTH_VALUES + 1)]
     week_labels = [str(d) for d in range(1, DAY_OF_WEEK_VALUES + 1)]
-    wide = [c for c in CATEGORY_FEATURES if len(labels[c]) > max_bins]
-    outputs = {c: (f"_{_INDEXED_SLOTS[c]}_index" if c in wide else _INDEXED_SLOTS[c])
-               for c in CATEGORY_FEATURES}
+    # (labels, input column, slot) of the five categorical slots.
+    specs = [(day_labels, "_dom_text", "f0"), (week_labels, "_dow_text", "f1"),
+             *[(labels[c], c, _INDEXED_SLOTS[c]) for c in CATEGORY_FEATURES]]
+    wide = [slot for values, _, slot in specs if len(values) > max_bins]
     # One indexer per slot: a multi-column indexer built from label lists of different lengths
     # pads them to one length, which would misstate each slot's number of categories.
-    specs = [(day_labels, "_dom_text", "f0"), (week_labels, "_dow_text", "f1"),
-             *[(labels[c], c, outputs[c]) for c in CATEGORY_FEATURES]]
-    indexers = [StringIndexerModel.from_labels(values, inputCol=src, outputCol=dst,
-                                               handleInvalid="error")
-                for values, src, dst in specs]
+    indexers = [StringIndexerModel.from_labels(
+        values, inputCol=src, outputCol=f"_{slot}_index" if slot in wide else slot,
+        handleInvalid="error") for values, src, slot in specs]
     stages = [SQLTransformer(statement=PREP_STATEMENT), *indexers]
     if wide:
         # Arithmetic drops the nominal metadata, so the tree treats these slots as numbers.
-        numeric = ", ".join(f"{outputs[c]} + 0.0 AS {_INDEXED_SLOTS[c]}" for c in wide)
+        numeric = ", ".join(f"_{slot}_index + 0.0 AS {slot}" for slot in wide)
         stages.append(SQLTransformer(statement=f"SELECT *, {numeric} FROM __THIS__"))
     stages.append(VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"))
     return stages
@@ -109,7 +111,15 @@ def forest_pipeline(labels: dict[str, list[str]], settings: TreeSettings = TreeS
 
 def fit_tree(training: DataFrame, labels: dict[str, list[str]],
              settings: TreeSettings = TreeSettings()) -> PipelineModel:
-    """Fit the delay tree on typed, labelled training rows."""
+    """Fit the delay tree on typed, labelled training rows.
+
+    Spark uses at most one bin per training row, so on inputs with fewer rows than a slot has
+    categories that slot is fitted as a number rather than failing the fit.
+    """
+    usable_bins = max(2, min(settings.max_bins, training.count()))
+    if usable_bins < settings.max_bins:
+        settings = TreeSettings(settings.impurity, settings.max_depth, usable_bins,
+                                settings.seed, settings.min_instances_per_node)
     return tree_pipeline(labels, settings).fit(training)
 
 

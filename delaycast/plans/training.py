@@ -120,6 +120,9 @@ def choose_min_instances(training: DataFrame, labels: dict[str, list[str]],
     holdback = features.split_bucket(VALIDATION_SEED) < VALIDATION_PERCENT
     fit_part, check_part = training.filter(~holdback), training.filter(holdback)
     rows = fit_part.count()
+    if rows == 0 or check_part.isEmpty():
+        # Too few rows to hold any back: keep the configured minimum.
+        return settings.min_instances_per_node
     candidates = sorted({max(1, int(rows * f)) for f in fractions})
 
     def score(candidate: int) -> tuple[float, int, int]:
@@ -140,6 +143,8 @@ def _train(spark: SparkSession, folder: str, run: TrainingRun,
            settings: model.TreeSettings) -> PipelineModel:
     joined = prepare_training_data(spark, folder, run)
     training = joined.filter("is_training")
+    if training.isEmpty():
+        raise ValueError(f"no joined flights on the training side in {folder}")
     labels = dictionary_labels(spark, run)
     chosen = choose_min_instances(training, labels, settings)
     settings = model.TreeSettings(settings.impurity, settings.max_depth, settings.max_bins,

@@ -126,3 +126,12 @@ def test_stump_agrees_with_a_depth_one_spark_tree(spark):
     tree = DecisionTreeClassifier(maxDepth=1, maxBins=64, impurity="gini").fit(assembled)
     ours = stump.wind_stump(df).first()
     assert tree._call_java("rootNode").split().threshold() == ours["threshold"]
+
+
+def test_node_size_choice_survives_tiny_inputs(spark):
+    tiny = _flights(spark, n=3)
+    chosen = training.choose_min_instances(tiny, LABELS, model.TreeSettings(max_bins=64))
+    assert chosen >= 1
+    fitted = model.fit_tree(tiny, LABELS, model.TreeSettings(max_bins=64,
+                                                             min_instances_per_node=chosen))
+    assert fitted.transform(tiny).count() == 3
