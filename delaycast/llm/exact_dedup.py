@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.llm.tables import stored
 from delaycast.llm.text import SPACE_RUN, with_text
-from delaycast.session import run_folder
 
 #: What the query returns, as one statement over the table ``documents``.
 EXACT_COPIES_SQL = r"""
@@ -31,13 +31,6 @@ FROM hashed WINDOW same AS (PARTITION BY text_sha256)
 """
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back: later steps see fixed rows."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _named(df: DataFrame, place: list[str], content: list[str]) -> DataFrame:
     """Replace ``content`` by an integer ``name``; rows whose content is unique at its place go."""
     keys = [*place, *content]
@@ -111,13 +104,17 @@ def _groups(rows: DataFrame, names: DataFrame) -> DataFrame:
         F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"),
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_sha256"))
         .alias("first"))
-    joined = found.join(shared, ["size", "name"], "left")
-    alone = F.col("name").isNull()
-    is_first = alone | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.when(alone, F.col("copies")).otherwise(F.col("group_size")).alias("group_size"),
-        (is_first & (F.col("copy") == 1)).alias("kept"), "text_sha256")
+    # Unique texts have no name; a join would send them all to the partition of the missing key.
+    alone = found.filter("name IS NULL").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
+        F.lit(True).alias("first"), "copies", "text_sha256")
+    together = found.join(shared, ["size", "name"]).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("first.doc_id")),
+        "copies", "text_sha256")
+    spread = alone.union(together).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return spread.select("doc_id", "keep_id", "group_size",
+                         (F.col("first") & (F.col("copy") == 1)).alias("kept"), "text_sha256")
 
 
 def drop_exact_copies(documents: DataFrame, groups: DataFrame) -> DataFrame:

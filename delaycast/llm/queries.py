@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaycast.llm import jaccard_join
 from delaycast.llm.exact_dedup import EXACT_COPIES_SQL as EXACT_COPIES_SQL
 from delaycast.llm.exact_dedup import exact_groups
 from delaycast.session import join_path
@@ -20,3 +21,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are exact copies up to white space, and which copy stays."""
     return exact_groups(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, as components."""
+    return jaccard_join.near_copies(table(spark, folder, "documents"))
