@@ -136,25 +136,26 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 75,
                   "repeated-shingles")
     frequent = np.concatenate([np.zeros(0, np.uint64)] + [
         np.frombuffer(r["keys"], np.uint64) for r in told.filter("owner IS NULL").collect()])
-    parts = told.join(classes.select("node", F.col("n_shingles").alias("n")),
-                      F.col("owner") == F.col("node")).groupBy("node", "n").agg(
-        F.collect_set("keys").alias("parts"))
+    parts = told.filter("owner IS NOT NULL").groupBy(F.col("owner").alias("node")).agg(
+        F.collect_set("keys").alias("parts")).join(
+        classes.select("node", F.col("n_shingles").alias("n")), "node")
     sets = stored(parts.mapInArrow(
         _candidates(percent, frequent), "node bigint, n bigint, shared bigint, tokens binary, "
         "prefix array<bigint>"), "candidate-sets")
 
     # The most typical text of a group has the fewest shingles that occur nowhere else.
     entries = sets.select("node", "n", "shared", F.explode("prefix").alias("token"))
-    typical = F.struct((1 - F.col("shared") / F.col("n")).alias("alone"), "node")
+    typical = F.struct((1 - F.col("shared") / F.col("n")).alias("alone"), "node", "n", "shared")
     hubs = stored(entries.groupBy("token").agg(
-        F.min(typical)["node"].alias("b"), F.count(F.lit(1)).alias("size")).filter("size > 1"),
-        "typical-texts")
-    near = stored(entries.join(hubs, "token").select(
-        F.col("node").alias("a"), "b", "token", "n", "shared",
-        (F.col("size") > large_group).alias("large")), "groups")
-    pairs = near.filter("a <> b").groupBy("a", "b").agg(F.max("large").alias("large"))
-    pairs = stored(pairs, "typical-pairs")
-    links = stored(_links(pairs.select("a", "b"), sets, percent), "links")
+        F.min(typical).alias("hub"), F.count(F.lit(1)).alias("size")).filter("size > 1").select(
+        "token", "size", F.col("hub.node").alias("b"), F.col("hub.n").alias("other_n"),
+        F.col("hub.shared").alias("other_shared")), "typical-texts")
+    near = stored(entries.join(hubs, "token").withColumn("large", F.col("size") > large_group)
+                  .withColumnRenamed("node", "a"), "groups")
+    pairs = stored(near.filter("a <> b").groupBy("a", "b").agg(
+        F.max("large").alias("large"), F.max(F.expr(_possible(percent))).alias("possible")),
+        "typical-pairs")
+    links = stored(_links(pairs.filter("possible").select("a", "b"), sets, percent), "links")
     roots = stored(components(links), "components")
 
     clusters = stored(components(pairs.filter("large")), "large-groups")
@@ -163,6 +164,12 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 75,
     return _with_components(rows, classes, components(links))
 
 
+def _possible(percent: int) -> str:
+    """Whether two sets can be similar, from their sizes and their shingles found elsewhere."""
+    return (f"100 * least(n, other_n) >= {percent} * greatest(n, other_n) "
+            f"AND {100 + percent} * least(shared, other_shared) >= {percent} * (n + other_n)")
+
+
 def _unsettled(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs of one small group that are in different components and may be similar enough."""
     placed = stored(entries.join(roots, entries["a"] == roots["node"], "left").select(
@@ -171,9 +178,7 @@ def _unsettled(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     placed = placed.join(mixed.filter("_min < _max").select("token"), "token", "left_semi")
     other = placed.select("token", *[F.col(c).alias(f"other_{c}")
                                      for c in ("a", "n", "shared", "root")])
-    possible = (f"a < other_a AND root <> other_root "
-                f"AND 100 * least(n, other_n) >= {percent} * greatest(n, other_n) "
-                f"AND {100 + percent} * least(shared, other_shared) >= {percent} * (n + other_n)")
+    possible = f"a < other_a AND root <> other_root AND {_possible(percent)}"
     return placed.join(other, "token").filter(possible).select(
         "a", F.col("other_a").alias("b")).distinct()
 
