@@ -7,10 +7,12 @@ operator's full result. The operators' own modules describe methods, columns and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delaycast.llm import jaccard_join
 from delaycast.llm.exact_dedup import EXACT_COPIES_SQL as EXACT_COPIES_SQL
 from delaycast.llm.exact_dedup import exact_groups
+from delaycast.llm.substring_dedup import without_earlier_bytes, without_repeated_passages
 from delaycast.session import join_path
 
 
@@ -26,3 +28,17 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, as components."""
     return jaccard_join.near_copies(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur more than once."""
+    cut = without_repeated_passages(table(spark, folder, "documents"))
+    return cut.select("doc_id", F.col("size").alias("n_words"), F.col("removed").alias("n_removed"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 50-byte strings of earlier documents."""
+    cut = without_earlier_bytes(table(spark, folder, "documents"))
+    return cut.select("doc_id", F.col("size").alias("n_bytes"), F.col("removed").alias("n_removed"),
+                      F.col("spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -180,3 +180,40 @@ def unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     size = np.dtype(dtype).itemsize
     raw = b"" if data is None else memoryview(data)[int(ends[0]):int(ends[-1])]
     return np.frombuffer(raw, dtype), np.diff(ends).astype(np.int64) // size
+
+
+class Anchors(NamedTuple):
+    """Runs of windows that share their smallest gram: its place and hash, first and last window."""
+
+    place: np.ndarray
+    key: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def anchors(gram_hashes: np.ndarray, starts: np.ndarray, window: int, k: int) -> Anchors:
+    """Cover all windows of ``window`` symbols inside one text by the place of their smallest gram.
+
+    The choice depends only on a window's content, so equal windows have equal anchors at equal
+    offsets. About one symbol in ``(window - k) / 2`` becomes an anchor.
+    """
+    width = window - k + 1
+    if len(gram_hashes) < width:
+        none = np.zeros(0, np.int64)
+        return Anchors(none, none.astype(np.uint64), none, none)
+    high = np.uint64(0xFFFFFFFF00000000)
+    least = (gram_hashes & high) | np.arange(len(gram_hashes), dtype=np.uint64)
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    place = (least & ~high).astype(np.int64)
+    ends = np.repeat(starts[1:], np.diff(starts))[:len(place)]
+    inside = np.flatnonzero(np.arange(len(place)) + window <= ends)
+    place = place[inside]
+    new = np.ones(len(place), bool)
+    new[1:] = place[1:] != place[:-1]
+    begin = np.flatnonzero(new)
+    stop = np.append(begin[1:], len(place))[:len(begin)] - 1
+    return Anchors(place[begin], gram_hashes[place[begin]], inside[begin], inside[stop])
