@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from delaycast.llm.text import Texts, packed, pieces, unpacked
+from delaycast.llm.text import Texts, mix, packed, pieces, unpacked
 
 QUESTIONS = ("bucket int, owners binary, sizes binary, keys binary, known boolean, "
              "witnesses binary, weights binary")
@@ -22,7 +22,9 @@ ANSWERS = "owner bigint, keys binary"
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+    """A bucket for each key; keys chosen for being small are spread evenly too."""
+    spread = mix(keys * np.uint64(0x9FB21C651E98DF25)) >> np.uint64(32)
+    return ((spread * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -57,7 +59,10 @@ def _questions(keys: np.ndarray, owner: np.ndarray, handles: np.ndarray,
     bounds = np.arange(buckets + 2)
     in_row = np.diff(np.searchsorted(rows, bounds))
     runs_in_row = np.diff(np.searchsorted(rows[run], bounds))
-    seen_in_row = np.diff(np.searchsorted(bucket_of(seen, buckets), bounds))
+    seen_bucket = bucket_of(seen, buckets)
+    by_bucket = np.argsort(seen_bucket, kind="stable")
+    seen, weights = seen[by_bucket], weights[by_bucket]
+    seen_in_row = np.diff(np.searchsorted(seen_bucket[by_bucket], bounds))
     spread = int(handles[0]) % buckets if len(handles) else 0
     batch = pa.record_batch({
         "bucket": pa.array(np.append(np.arange(buckets), spread), pa.int32()),
@@ -71,20 +76,24 @@ def _questions(keys: np.ndarray, owner: np.ndarray, handles: np.ndarray,
     return batch.filter(pa.array((in_row > 0) | (seen_in_row > 0)))
 
 
+def among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in the sorted array ``chosen``."""
+    if not len(chosen):
+        return np.zeros(len(values), bool)
+    return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
+
+
 def _answers(table: pa.Table, hot: int | None) -> pa.Table:
     known = table.filter(table["known"])
     asked = table.filter(pa.compute.invert(table["known"]))
     keys, _ = unpacked(asked["keys"], np.uint64)
     witnesses, _ = unpacked(asked["witnesses"], np.uint64)
     weights, _ = unpacked(asked["weights"], np.int32)
-    order = np.argsort(np.concatenate([keys, witnesses]))
-    every = np.concatenate([keys, witnesses])[order]
-    starts = _runs(every)
-    weight = np.concatenate([np.ones(len(keys), np.int64), weights.astype(np.int64)])[order]
-    totals = np.add.reduceat(weight, starts) if len(starts) else weight
-    again = np.zeros(len(every), bool)
-    again[order] = np.repeat(totals > 1, np.diff(np.append(starts, len(every))))
-    again = again[:len(keys)]
+    in_order = np.sort(keys)
+    twice = in_order[1:][in_order[1:] == in_order[:-1]]
+    repeated = np.unique(np.concatenate([twice, witnesses]))
+    again = np.concatenate([np.zeros(0, bool)] + [
+        among(keys[i:i + (1 << 19)], repeated) for i in range(0, len(keys), 1 << 19)])
 
     owners, _ = unpacked(asked["owners"], np.int64)
     sizes, _ = unpacked(asked["sizes"], np.int32)
@@ -98,7 +107,10 @@ def _answers(table: pa.Table, hot: int | None) -> pa.Table:
                      "keys": packed(np.concatenate([keys[again], more_keys]), size)})
     if hot is None:
         return told
-    frequent = every[starts][totals >= hot]
+    totals = (np.searchsorted(in_order, repeated, "right")
+              - np.searchsorted(in_order, repeated, "left"))
+    np.add.at(totals, np.searchsorted(repeated, witnesses), weights)
+    frequent = repeated[totals >= hot]
     return pa.concat_tables([told, pa.table({
         "owner": pa.nulls(1, pa.int64()), "keys": packed(frequent, np.array([len(frequent)]))})])
 
@@ -112,7 +124,7 @@ def repeated_keys(documents: DataFrame, keys_of: Callable[[Texts], tuple[np.ndar
     rows. With ``hot``, rows without owner list the keys that occur at least so often.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in pieces(batches, 8 << 20):
+        for texts in pieces(batches):
             keys, owner = keys_of(texts)
             handles = texts.rows.column("row_key").to_numpy(zero_copy_only=False)
             if len(keys):

@@ -162,6 +162,15 @@ def _packed_suffixes(symbols: _Symbols, rule: Rule, buckets: int, place: np.ndar
         "weight": packed(weight, in_row), "text": packed(text, bytes_in_row)})
 
 
+def _word_hashes(text: np.ndarray, piece: int = 1 << 20) -> np.ndarray:
+    """Hashes of the words of a long text that ends with a space, a piece at a time."""
+    spaces = np.flatnonzero(text == 32) + 1
+    cuts = np.unique(spaces[np.searchsorted(spaces, np.arange(piece, len(text) + piece, piece))
+                            .clip(max=len(spaces) - 1)])
+    parts = [text[a:b] for a, b in zip([0, *cuts[:-1]], cuts)]
+    return np.concatenate([words(Texts(None, p, np.array([0, len(p)]))).hashes for p in parts])
+
+
 def _sorted_suffixes(symbols: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """Order of the suffixes that start ``at``, and the common prefix of each with the one before."""
     padded = np.concatenate([symbols, np.zeros(depth + 8, symbols.dtype)])
@@ -203,7 +212,7 @@ def _repeated_spans(table: pa.Table, rule: Rule) -> pa.Table:
     n = int((~settled).sum())
     if n:
         text, _ = unpacked(table["text"], np.uint8)
-        symbols = words(Texts(None, text, np.array([0, len(text)]))).hashes if rule.by_word else text
+        symbols = _word_hashes(text) if rule.by_word else text
         lengths = more[:n] + rule.window
         at = np.cumsum(lengths) - lengths + left[:n]
         right = _sorted_suffixes(symbols, at, rule.window)
@@ -268,7 +277,7 @@ def repeated_spans(documents: DataFrame, rule: Rule, bucket_bytes: int = 32 << 2
         F.collect_set("keys").alias("parts"))
     spans = (texts.join(prefixes.hint("shuffle_hash"), "row_key").select(
         "row_key", "place", "text", "parts").mapInArrow(
-        _suffixes(rule, frequent, buckets), SUFFIXES)
+        _suffixes(rule, frequent, 4 * buckets), SUFFIXES)
         .groupBy("bucket").applyInArrow(lambda table: _repeated_spans(table, rule), SPANS)
         .groupBy(F.col("owner").alias("row_key")).agg(F.collect_set("spans").alias("parts")))
     return texts.join(spans.hint("shuffle_hash"), "row_key", "left")
