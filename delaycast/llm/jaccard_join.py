@@ -116,7 +116,8 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 75,
 
     Words are runs of anything but ASCII white space, with A-Z in lower case; a text with fewer
     than ``k`` words has its whole sequence as one shingle. Returns one row per input row:
-    ``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links). A missing
+    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links), ``kept`` (true
+    for one text of each component) and ``row_key`` (a hash of id and text). A missing
     or wordless text has no shingle and no link. Ids may repeat or be missing; a missing one is
     never a component's id unless all its members lack one. Other columns are ignored.
     """
@@ -124,7 +125,9 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 75,
     rows = stored(texts.mapInArrow(_set_sizes(k), texts.select("doc_id", "row_key").schema.add(
         "n_shingles", "long").add("sum_a", "long").add("sum_b", "long")), "shingle-sets")
     classes = stored(rows.filter("n_shingles > 0").groupBy(*SET).agg(
-        F.min("row_key").alias("node"), F.min("doc_id").alias("least_id")), "distinct-sets")
+        F.min("row_key").alias("node"), F.min(F.struct(
+            F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("least")),
+        "distinct-sets")
 
     def keys_of(piece: Texts) -> tuple[np.ndarray, np.ndarray]:
         values, starts = shingles(words(piece, fold_case=True), k)
@@ -244,9 +247,11 @@ def _block_links(table: pa.Table, percent: int) -> pa.Table:
 
 def _with_components(rows: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
     found = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    ids = found.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = stored(found.join(ids, "root").select(*SET, "component_id"), "set-components")
-    empty = rows.filter("n_shingles = 0").select("doc_id", "n_shingles",
-                                                 F.col("doc_id").alias("component_id"))
-    return rows.filter("n_shingles > 0").join(named, SET).select(
-        "doc_id", "n_shingles", "component_id").union(empty)
+    first = found.groupBy("root").agg(F.min("least").alias("first"))
+    named = stored(found.join(first, "root").select(*SET, "first"), "set-components")
+    out = ["doc_id", "n_shingles", "component_id", "kept", "row_key"]
+    empty = rows.filter("n_shingles = 0").withColumns(
+        {"component_id": F.col("doc_id"), "kept": F.lit(True)})
+    linked = rows.filter("n_shingles > 0").join(named, SET).withColumns({
+        "component_id": F.col("first.doc_id"), "kept": F.col("row_key") == F.col("first.row_key")})
+    return linked.select(*out).union(empty.select(*out))

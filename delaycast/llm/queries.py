@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import jaccard_join
+from delaycast.llm import decontaminate, jaccard_join, language, mixing
 from delaycast.llm.exact_dedup import EXACT_COPIES_SQL as EXACT_COPIES_SQL
 from delaycast.llm.exact_dedup import exact_groups
 from delaycast.llm.substring_dedup import without_earlier_bytes, without_repeated_passages
@@ -27,7 +27,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, as components."""
-    return jaccard_join.near_copies(table(spark, folder, "documents"))
+    return jaccard_join.near_copies(table(spark, folder, "documents")).drop("kept", "row_key")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +42,23 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     cut = without_earlier_bytes(table(spark, folder, "documents"))
     return cut.select("doc_id", F.col("size").alias("n_bytes"), F.col("removed").alias("n_removed"),
                       F.col("spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain benchmark items, also with other numbers or names."""
+    return decontaminate.benchmark_leaks(table(spark, folder, "documents"),
+                                         table(spark, folder, "benchmark")).drop("row_key")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return mixing.mixed(table(spark, folder, "documents")).drop("row_key")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out of the profiles."""
+    documents = table(spark, folder, "documents")
+    held_out = language.fold(4) == 2
+    profiles = language.language_profiles(documents.filter(~held_out))
+    return language.identified(documents, profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")

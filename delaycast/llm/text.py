@@ -53,7 +53,13 @@ def with_text(df: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """A hash of id and text. Rows that agree on both are interchangeable in every operator."""
-    return F.xxhash64("doc_id", "text")
+    return F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def without_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``documents``, all columns unchanged, whose ``row_key`` is not in ``keys``."""
+    gone = keys.select(F.col("row_key").alias("_gone")).distinct()
+    return documents.join(gone, row_key() == F.col("_gone"), "left_anti")
 
 
 def pieces(batches: Iterable[pa.RecordBatch], limit: int = 2 << 20) -> Iterator[Texts]:
