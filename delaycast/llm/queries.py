@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import decontaminate, jaccard_join, language, mixing
+from delaycast.llm import decontaminate, jaccard_join, language, mixing, surrogates, toxicity
 from delaycast.llm.exact_dedup import EXACT_COPIES_SQL as EXACT_COPIES_SQL
 from delaycast.llm.exact_dedup import exact_groups
 from delaycast.llm.substring_dedup import without_earlier_bytes, without_repeated_passages
@@ -62,3 +62,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language.language_profiles(documents.filter(~held_out))
     return language.identified(documents, profiles).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by consistent surrogates."""
+    return surrogates.with_surrogates(table(spark, folder, "documents"), key="corpus-surrogates")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document; a fifth of the documents is held out of the labels."""
+    documents, labels = (table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = language.fold(5) == 0
+    labelled = documents.select("doc_id", "text").join(
+        labels.select("doc_id", "toxic"), "doc_id").filter(~held_out)
+    return toxicity.toxicity(documents, toxicity.toxicity_model(labelled)).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
