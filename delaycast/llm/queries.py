@@ -6,10 +6,13 @@ operator's full result. The operators' own modules describe methods, columns and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import decontaminate, jaccard_join, language, mixing, surrogates, toxicity
+from delaycast.llm import (decontaminate, jaccard_join, language, mixing, surrogates, token_counts,
+                           toxicity, transducer)
 from delaycast.llm.exact_dedup import EXACT_COPIES_SQL as EXACT_COPIES_SQL
 from delaycast.llm.exact_dedup import exact_groups
 from delaycast.llm.substring_dedup import without_earlier_bytes, without_repeated_passages
@@ -78,3 +81,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity(documents, toxicity.toxicity_model(labelled)).select(
         "doc_id", held_out.alias("held_out"), "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None,
+                    limit: int = 512) -> DataFrame:
+    """Tokens of each document, and whether they exceed ``limit``.
+
+    ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file; by default
+    ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.token_counts(table(spark, folder, "documents"), transducer.load(path))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
