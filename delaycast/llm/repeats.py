@@ -275,8 +275,8 @@ def repeated_spans(documents: DataFrame, rule: Rule, bucket_bytes: int = 32 << 2
         np.frombuffer(r["keys"], np.uint64) for r in told.filter("owner IS NULL").collect()])
     prefixes = told.filter("owner IS NOT NULL").groupBy(F.col("owner").alias("row_key")).agg(
         F.collect_set("keys").alias("parts"))
-    spans = (texts.join(prefixes.hint("shuffle_hash"), "row_key").select(
-        "row_key", "place", "text", "parts").mapInArrow(
+    # Both joins read the same columns of the texts, so Spark shuffles the texts once.
+    spans = (texts.join(prefixes.hint("shuffle_hash"), "row_key").mapInArrow(
         _suffixes(rule, frequent, 4 * buckets), SUFFIXES)
         .groupBy("bucket").applyInArrow(lambda table: _repeated_spans(table, rule), SPANS)
         .groupBy(F.col("owner").alias("row_key")).agg(F.collect_set("spans").alias("parts")))

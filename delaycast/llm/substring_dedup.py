@@ -39,7 +39,7 @@ def _cut(documents: DataFrame, rule: Rule, **limits: int) -> DataFrame:
     schema = found.select("doc_id").schema
     for name in ("size", "removed", "spans"):
         schema = schema.add(name, "long")
-    return found.select("doc_id", "place", "text", "parts").mapInArrow(
+    return found.mapInArrow(
         _without(rule.by_word), schema.add("kept", "binary"))
 
 
