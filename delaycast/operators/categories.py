@@ -69,7 +69,7 @@ def save_dictionaries(dictionaries: DataFrame, folder: str) -> dict[str, str]:
     for feature in CATEGORY_FEATURES:
         path = f"{folder.rstrip('/')}/{feature}"
         (dictionaries.filter(F.col("feature") == feature).select("key", "integer_value")
-         .coalesce(1).write.mode("errorifexists").parquet(path))
+         .write.mode("errorifexists").parquet(path))
         paths[feature] = path
     return paths
 

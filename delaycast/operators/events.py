@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from delaycast.operators.numbering import consecutive_ids
 from delaycast.schemas import FLIGHT_FIELDS, SUBMISSION_FIELDS
@@ -88,11 +87,18 @@ def decimal_text(c: Column) -> Column:
     """A double in shortest round-trip decimal with at least one fractional digit.
 
     Spark's cast gives that for magnitudes between 1e-3 and 1e7 (``330.0``, ``12.5``); outside
-    it switches to exponent notation, which is expanded through a decimal.
+    it switches to exponent notation, whose digits are moved past the point here.
     """
     plain = c.cast("string")
-    expanded = F.regexp_replace(F.regexp_replace(
-        c.cast(T.DecimalType(38, 12)).cast("string"), "0+$", ""), r"\.$", ".0")
+    sign = F.when(plain.startswith("-"), "-").otherwise("")
+    shift = F.regexp_extract(plain, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(plain, r"^-|\.0E.*$|E.*$", ""), r"\.", "")
+    padded = F.rpad(digits, F.greatest(F.length(digits), shift + 1), "0")
+    fraction = F.substring(padded, shift + 2, F.length(padded))
+    expanded = F.concat(sign, F.when(
+        shift < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)).otherwise(
+        F.concat(F.substring(padded, F.lit(1), shift + 1), F.lit("."),
+                 F.when(fraction == "", "0").otherwise(fraction))))
     return F.when(plain.contains("E"), expanded).otherwise(plain)
 
 
@@ -150,7 +156,8 @@ def publish_events(events: DataFrame, options: dict[str, str], fmt: str = "kafka
     the lines go to ``options["path"]`` ordered by channel and row id within each file.
     """
     if fmt == "kafka":
-        events.select(F.col("value").cast("string")).write.format("kafka").options(**options).save()
+        ordered = events.sortWithinPartitions("streamed", "row_id")
+        ordered.select(F.col("value").cast("string")).write.format("kafka").options(**options).save()
     else:
         (events.sortWithinPartitions("streamed", "row_id").select("value")
          .write.mode("append").format(fmt).save(options["path"]))

@@ -11,14 +11,13 @@ Stages:
 4. a Gini decision tree (depth 9, up to 7000 bins by default).
 
 Because the dictionaries live inside the fitted pipeline, saving it stores model and
-dictionaries under one name, and scoring a table or a stream is ``model.transform``. A slot
-whose dictionary has more codes than ``max_bins`` is fed to the tree as a plain number instead of
-a category (the tree cannot bin more categories than it has bins).
+dictionaries under one name, and scoring a table or a stream is ``model.transform``. The tree needs
+a bin for every category: a dictionary with more codes than ``max_bins`` stops the fit with an error.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -63,28 +62,22 @@ _INDEXED_SLOTS = {"carrier": "f4", "origin": "f6", "destination": "f7"}
 
 
 def feature_stages(labels: dict[str, list[str]], max_bins: int) -> list:
-    """The stages that turn typed flight columns into the ``features`` vector.
-
-    A categorical slot with more values than ``max_bins`` enters the vector as a plain number.
-    """
+    """The stages that turn typed flight columns into the ``features`` vector."""
     day_labels = [str(d) for d in range(1, DAY_OF_MONTH_VALUES + 1)]
     week_labels = [str(d) for d in range(1, DAY_OF_WEEK_VALUES + 1)]
     # (labels, input column, slot) of the five categorical slots.
     specs = [(day_labels, "_dom_text", "f0"), (week_labels, "_dow_text", "f1"),
              *[(labels[c], c, _INDEXED_SLOTS[c]) for c in CATEGORY_FEATURES]]
-    wide = [slot for values, _, slot in specs if len(values) > max_bins]
+    for values, src, slot in specs:
+        if len(values) > max_bins:
+            raise ValueError(f"slot {slot} ({src.strip('_')}) has {len(values)} categories; "
+                             f"max_bins must be at least that, not {max_bins}")
     # One indexer per slot: a multi-column indexer built from label lists of different lengths
     # pads them to one length, which would misstate each slot's number of categories.
     indexers = [StringIndexerModel.from_labels(
-        values, inputCol=src, outputCol=f"_{slot}_index" if slot in wide else slot,
-        handleInvalid="error") for values, src, slot in specs]
-    stages = [SQLTransformer(statement=PREP_STATEMENT), *indexers]
-    if wide:
-        # Arithmetic drops the nominal metadata, so the tree treats these slots as numbers.
-        numeric = ", ".join(f"_{slot}_index + 0.0 AS {slot}" for slot in wide)
-        stages.append(SQLTransformer(statement=f"SELECT *, {numeric} FROM __THIS__"))
-    stages.append(VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"))
-    return stages
+        values, inputCol=src, outputCol=slot, handleInvalid="error") for values, src, slot in specs]
+    return [SQLTransformer(statement=PREP_STATEMENT), *indexers,
+            VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")]
 
 
 def with_label(df: DataFrame, threshold: int = DELAY_THRESHOLD) -> DataFrame:
@@ -113,13 +106,16 @@ def fit_tree(training: DataFrame, labels: dict[str, list[str]],
              settings: TreeSettings = TreeSettings()) -> PipelineModel:
     """Fit the delay tree on typed, labelled training rows.
 
-    Spark uses at most one bin per training row, so on inputs with fewer rows than a slot has
-    categories that slot is fitted as a number rather than failing the fit.
+    Spark uses at most one bin per training row. Where a slot has more categories than there are
+    rows, every row is used several times and the minimum node size grows alike, which leaves the
+    tree as it is and the slot categorical.
     """
-    usable_bins = max(2, min(settings.max_bins, training.count()))
-    if usable_bins < settings.max_bins:
-        settings = TreeSettings(settings.impurity, settings.max_depth, usable_bins,
-                                settings.seed, settings.min_instances_per_node)
+    widest = max(DAY_OF_MONTH_VALUES, *map(len, labels.values()))
+    copies = -(-widest // max(1, training.limit(widest).count()))
+    if copies > 1:
+        training = training.withColumn(
+            "_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
+        settings = replace(settings, min_instances_per_node=copies * settings.min_instances_per_node)
     return tree_pipeline(labels, settings).fit(training)
 
 

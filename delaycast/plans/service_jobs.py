@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from delaycast.functions.text import clean, parse_decimal
 from delaycast.operators import categories, events, feed, reports
 from delaycast.operators.numbering import consecutive_ids
-from delaycast.plans import model, stump, table_jobs, training
+from delaycast.plans import features, model, stump, table_jobs, training
 from delaycast.schemas import FLIGHT_FIELDS
 from delaycast.session import checkpoint, join_path, run_folder
 from delaycast.sources import lines
@@ -31,8 +31,7 @@ def _split_by_verdict(spark: SparkSession, judged: DataFrame, path: str, flag: s
     """Write accepted and rejected rows to separate folders (one write, partitioned by the flag)
     under a new ``path`` and return them read back in the original column order."""
     judged.write.mode("errorifexists").partitionBy(flag).parquet(path)
-    stored = spark.read.parquet(path).withColumn(flag, F.col(flag).cast("boolean"))
-    return stored.select(*judged.columns)
+    return spark.read.schema(judged.schema).parquet(path).select(*judged.columns)
 
 
 # ---- scans and validation ---------------------------------------------------------------------
@@ -58,7 +57,7 @@ def validate_submissions(spark: SparkSession, folder: str,
 
 def category_dictionaries(spark: SparkSession, folder: str,
                           out_folder: str | None = None) -> DataFrame:
-    """Build the dictionaries, replace the per-feature tables, return them read back."""
+    """Build the dictionaries, save one table per feature, return them read back."""
     return table_jobs.build_and_save_dictionaries(spark, folder,
                                                   _out(spark, out_folder, "dictionaries"))
 
@@ -87,17 +86,17 @@ def submit_flights(spark: SparkSession, folder: str, state_folder: str | None =
 
 def holdout_export(spark: SparkSession, folder: str, out_folder: str | None = None,
                    single_file: bool = False) -> DataFrame:
-    """Write the hold-out lines as text (replacing an earlier export) and return them."""
+    """Write the hold-out lines as text to a new folder and return them."""
     lines_df = checkpoint(table_jobs.holdout_export(spark, folder))
     events.write_lines(lines_df, _out(spark, out_folder, "holdout"), single_file)
     return lines_df
 
 
 def _publish(events_df: DataFrame, out: str, publish_options: dict[str, str] | None) -> None:
+    ordered = events_df.repartitionByRange("streamed", "row_id")
     if publish_options and "topic" in publish_options:
-        events.publish_events(events_df, publish_options, "kafka")
+        events.publish_events(ordered, publish_options, "kafka")
     else:
-        ordered = events_df.repartitionByRange("streamed", "row_id")
         events.publish_events(ordered, {"path": join_path(out, "topic")}, "text")
 
 
@@ -135,7 +134,8 @@ def flight_feed_poll(spark: SparkSession, folder: str, out_folder: str | None =
     rows = checkpoint(
         table_jobs.flight_feed_poll(spark, folder, streamed_cursor, submitted_cursor))
     feed.write_feed_json(feed.feed_json(rows), join_path(out, "rows"))
-    (table_jobs.channel_cursors(spark, folder, streamed_cursor, submitted_cursor)
+    # From the rows returned: what is stored meanwhile is left for the next poll.
+    (feed.channel_cursors(rows.withColumnRenamed("rowId", "row_id"), streamed_cursor, submitted_cursor)
      .write.mode("errorifexists").parquet(join_path(out, "cursors")))
     return rows
 
@@ -180,7 +180,8 @@ def status_boards(spark: SparkSession, folder: str) -> DataFrame:
     """Both browser boards in one table, in board order, with the channel counters.
 
     Replayed flights (channel 1) carry their verdict; accepted submissions (channel 0) carry
-    their status, newest first. ``channel_rows`` is the board counter for the row's channel.
+    their status, newest first. ``channel_rows`` is the board counter for the row's channel;
+    pending submissions count.
     """
     stored = table_jobs.predictions(spark, folder)
     replayed = feed.streamed_board(stored)
@@ -200,7 +201,9 @@ def status_boards(spark: SparkSession, folder: str) -> DataFrame:
                                      descending=True).select(
         F.lit(feed.SUBMITTED).alias("streamed"), "position", "row_id", "date", "carrier", "origin",
         "destination", "departure", "arrival", "status")
-    counts = feed.channel_counts(stored).withColumnRenamed("rows", "channel_rows")
+    submissions = numbered.agg(F.lit(feed.SUBMITTED).alias("streamed"), F.count("*").alias("rows"))
+    counts = (feed.channel_counts(stored).filter(F.col("streamed") != feed.SUBMITTED)
+              .unionByName(submissions).withColumnRenamed("rows", "channel_rows"))
     boards = replayed_rows.unionByName(submitted_rows)
     # One row per channel value present; adaptive execution broadcasts it once measured small.
     return boards.join(counts, "streamed", "left")
@@ -249,11 +252,13 @@ def periodic_retrain(spark: SparkSession, folder: str, out_folder: str | None =
     columns = [name for name, _ in FLIGHT_FIELDS] + ["wind_speed", "label"]
     labels = training.dictionary_labels(spark, run)
     incoming = stored_flights(table_jobs.predictions(spark, folder))
-    known = F.lit(True)
-    for feature, keys in labels.items():
-        known = known & F.col(feature).isin(keys)
-    rows = (joined.filter("is_training").select(*columns)
-            .unionByName(incoming.filter(known).select(*columns)))
+    codes = categories.load_dictionaries(spark, run.dictionaries_path)
+    for feature in labels:
+        keys = codes.filter(F.col("feature") == feature).select(F.col("key").alias(feature))
+        incoming = incoming.join(keys, feature, "left_semi")
+    # Replayed flights come from the hold-out: those on its side of the split stay out.
+    incoming = features.train_test_split(incoming).filter("is_training")
+    rows = joined.filter("is_training").select(*columns).unionByName(incoming.select(*columns))
     current = model.load_model(run.model_path)
     refit = model.fit_tree(rows, labels, model.TreeSettings(
         min_instances_per_node=current.stages[-1].getMinInstancesPerNode()))

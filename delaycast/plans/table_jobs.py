@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.operators import categories, events, feed, reports, topic_checks, weather_join
+from delaycast.operators import (categories, events, feed, reports, scoring_log, topic_checks,
+                                 weather_join)
 from delaycast.operators.numbering import stored
 from delaycast.plans import features
 from delaycast.schemas import FEED_FIELDS, FLIGHT_FIELDS
@@ -229,7 +230,7 @@ def channel_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Codes in readable events that the training dictionaries lack, with message counts."""
     return topic_checks.unseen_categories(accepted_events(spark, folder),
-                                          category_dictionaries(spark, folder))
+                                          distinct_categories(spark, folder))
 
 
 def submission_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,3 +456,16 @@ FEED_JSON_SQL = f"""
 SELECT row_id, streamed, {_feed_json_sql()} AS json
 FROM ({feed.CHANGES_SINCE_SQL})
 """
+
+
+def scoring_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from a message's publication to its stored prediction, per micro-batch."""
+    return scoring_log.scoring_latency(read_table(spark, folder, "flight_topic"),
+                                       read_table(spark, folder, "scoring_log"))
+
+
+def model_version_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of each model version that the scoring job used, on replayed flights."""
+    return scoring_log.model_version_report(
+        lines.decode_events(read_table(spark, folder, "flight_topic")),
+        read_table(spark, folder, "scoring_log"))

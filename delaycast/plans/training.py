@@ -15,7 +15,7 @@ the fit, the evaluation and the export start from stored rows instead of re-pars
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +59,9 @@ class TrainingRun:
 def store_scan(spark: SparkSession, scanned: DataFrame, path: str) -> DataFrame:
     """Write a scan once, split into ``accepted=true|false`` folders, and return the accepted
     rows read back. Rejected rows keep their original text and reason for inspection."""
-    (scanned.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
-     .write.mode("errorifexists").partitionBy("accepted").parquet(path))
-    stored = spark.read.parquet(path)
+    judged = scanned.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+    judged.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    stored = spark.read.schema(judged.schema).parquet(path)
     return stored.filter(F.col("accepted") == F.lit(True)).drop("accepted", "reject_reason", "line")
 
 
@@ -102,41 +102,38 @@ def train_delay_model(spark: SparkSession, folder: str, out_folder: str | None =
 
 VALIDATION_SEED = 43
 VALIDATION_PERCENT = 25
-MIN_INSTANCE_FRACTIONS = (0.0, 0.002, 0.01, 0.05, 0.2, 1.0)
+MIN_INSTANCE_FRACTIONS = (0.0, 0.002, 0.01, 0.05, 0.2)
+VALIDATION_MARGIN = 0.01
 
 
 def choose_min_instances(training: DataFrame, labels: dict[str, list[str]],
                          settings: model.TreeSettings,
-                         fractions: tuple[float, ...] = MIN_INSTANCE_FRACTIONS) -> int:
+                         fractions: tuple[float, ...] = MIN_INSTANCE_FRACTIONS,
+                         margin: float = VALIDATION_MARGIN) -> int:
     """Pick the tree's minimum rows per node by validation.
 
-    A depth-9 tree that may split down to single rows overfits small or noisy inputs and can do
-    worse than always predicting "on time". The training side is split again by a second seeded
-    hash of the flight key; one tree per candidate (fractions of the training rows: 0 means one
-    row, 1 means a single leaf that predicts the majority class) is fitted on the larger part and
-    scored on the other, and the candidate with the lowest validation error wins, ties going to
-    the larger minimum (the simpler tree).
+    A depth-9 tree that may split down to single rows overfits small or noisy inputs. The training
+    side is split again by a second seeded hash of the flight key. Candidates, as fractions of the
+    fitted rows, are tried from the smallest, which is the configured one; the first tree that
+    splits at all and whose error on the other part is at most ``margin`` above always predicting
+    "on time" wins. If none is that good, the best of those that split does.
     """
     holdback = features.split_bucket(VALIDATION_SEED) < VALIDATION_PERCENT
     fit_part, check_part = training.filter(~holdback), training.filter(holdback)
     rows = fit_part.count()
-    if rows == 0 or check_part.isEmpty():
-        # Too few rows to hold any back: keep the configured minimum.
-        return settings.min_instances_per_node
-    candidates = sorted({max(1, int(rows * f)) for f in fractions})
-
-    def score(candidate: int) -> tuple[float, int, int]:
-        trial = model.TreeSettings(settings.impurity, settings.max_depth, settings.max_bins,
-                                   settings.seed, candidate)
-        fitted = model.fit_tree(fit_part, labels, trial)
-        error = model.error_summary(fitted.transform(check_part)).first()["test_error"]
-        return (error if error is not None else float("inf"), -candidate, candidate)
-
-    # The candidate fits are independent Spark jobs; submitting them from several driver threads
-    # lets the scheduler run them side by side, as Spark's own tuning does with ``parallelism``.
-    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
-        scores = list(pool.map(score, candidates))
-    return min(scores)[2]
+    tried = []
+    for size in sorted({max(settings.min_instances_per_node, int(rows * f)) for f in fractions}):
+        if not rows:
+            break
+        fitted = model.fit_tree(fit_part, labels, replace(settings, min_instances_per_node=size))
+        if fitted.stages[-1].numNodes == 1:
+            continue
+        found = model.error_summary(fitted.transform(check_part)).first()
+        excess = (found["errors"] - found["delayed"]) / max(1, found["rows"])
+        if excess <= margin:
+            return size
+        tried.append((excess, size))
+    return min(tried)[1] if tried else settings.min_instances_per_node
 
 
 def _train(spark: SparkSession, folder: str, run: TrainingRun,
@@ -147,9 +144,7 @@ def _train(spark: SparkSession, folder: str, run: TrainingRun,
         raise ValueError(f"no joined flights on the training side in {folder}")
     labels = dictionary_labels(spark, run)
     chosen = choose_min_instances(training, labels, settings)
-    settings = model.TreeSettings(settings.impurity, settings.max_depth, settings.max_bins,
-                                  settings.seed, chosen)
-    fitted = model.fit_tree(training, labels, settings)
+    fitted = model.fit_tree(training, labels, replace(settings, min_instances_per_node=chosen))
     model.save_model(fitted, run.model_path)
     events.write_lines(events.holdout_lines(joined.filter(~F.col("is_training"))), run.holdout_path)
     return fitted

@@ -42,6 +42,8 @@ def work_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="delaycast-")
         spark.conf.set(CHECKPOINT_SETTING, configured)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -48,16 +48,18 @@ def validate_submissions(requests: DataFrame, key: str = "request_id",
 
     Output: ``key``, ``accepted``, ``error`` and the nine submission fields (NULL when rejected).
     """
-    body = F.col("body")
     parsed = requests.select(
         key, *keep, F.col("content_type"),
         F.expr("try_parse_json(body)").alias("_doc"),
-        F.rtrim(body, F.lit(UNICODE_WHITESPACE)).endswith("}").alias("_closed"),
+        # The parser stops after the first value. Only a single one still parses both as the
+        # element of an array and as a member of an object.
+        (F.expr("try_parse_json('[' || body || ']')").isNotNull()
+         & F.expr("""try_parse_json('{"body":' || body || '}')""").isNotNull()).alias("_single"),
     )
     doc = F.col("_doc")
     checks: list[tuple[Column, str]] = [
         (~media_type(F.col("content_type")).isin(*JSON_MEDIA_TYPES), ERROR_CONTENT_TYPE),
-        (doc.isNull() | ~F.col("_closed")
+        (doc.isNull() | ~F.col("_single")
          | ~F.expr("schema_of_variant(_doc)").startswith("OBJECT"), ERROR_NOT_OBJECT),
     ]
     values = {}

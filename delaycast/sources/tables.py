@@ -17,23 +17,26 @@ def table_path(folder: str, name: str) -> str:
 
 
 # Raw text tables whose rows are parsed one by one; they are worth spreading over all cores.
+SPREAD_SETTING = "spark.delaycast.spreadInputs"
 PARSED_TABLES = ("flight_csv", "weather_csv", "flight_topic", "submissions")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema when one is known.
 
-    With ``spread`` (the default for the raw text tables) a table stored in fewer splits than
-    the session's default parallelism (one large row group, say) is spread round-robin over that
-    many partitions, so per-row parsing uses every core. Inputs that already arrive in enough
-    splits, as large inputs on a cluster do, are left as they are.
+    With ``spread``, or ``spark.delaycast.spreadInputs`` set to true in the session, a raw text
+    table stored in fewer splits than the session's default parallelism is dealt round-robin over
+    that many partitions, so parsing uses every core. That shuffles the raw text: it helps with one
+    small file on a laptop and is off by default.
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(folder, name))
-    if spread if spread is not None else name in PARSED_TABLES:
+    if spread is None:
+        spread = name in PARSED_TABLES and spark.conf.get(SPREAD_SETTING, "false") == "true"
+    if spread:
         df = spread_splits(df)
     return df
 
@@ -48,14 +51,14 @@ def spread_splits(df: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of the Parquet files that appear in ``folder``.
+    """Read table ``name`` as a stream of Parquet files.
 
-    Files named ``<name>.parquet`` or ``<name><anything>.parquet`` (say ``flight_topic-0002.parquet``)
-    are picked up, so several tables can share one landing folder. New files dropped there later
-    are processed by the running query, or by the next run from the same checkpoint.
+    The table is ``<name>.parquet``, a file or a folder of part files, and any later
+    ``<name>-<anything>.parquet`` beside it (say ``flight_topic-0002.parquet``), so several tables can
+    share one landing folder. New files are processed by the running query, or by the next run from
+    the same checkpoint.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")

@@ -11,7 +11,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["flight_csv", "weather_csv", "flight_topic", "submissions", "prediction_log"]
+TABLES = ["flight_csv", "weather_csv", "flight_topic", "submissions", "prediction_log",
+          "scoring_log"]
 
 
 @pytest.fixture(scope="session")

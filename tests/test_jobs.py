@@ -77,6 +77,7 @@ def test_leaf_update_counts_every_labelled_replayed_message(spark, sf001, tmp_pa
 def test_status_boards_number_each_channel_and_carry_its_counter(spark, sf001):
     boards = service_jobs.status_boards(spark, sf001).collect()
     counts = {r["streamed"]: r["rows"] for r in table_jobs.channel_counts(spark, sf001).collect()}
+    counts["0"] = table_jobs.accepted_submissions(spark, sf001).count()
     for channel in ("1", "0"):
         rows = [r for r in boards if r["streamed"] == channel]
         assert sorted(r["position"] for r in rows) == list(range(1, len(rows) + 1))

@@ -48,15 +48,19 @@ def test_feature_vector_and_metadata(spark):
     assert row["v"][8] == (row["wind_speed"] if row["wind_speed"] is not None else 13.6)
 
 
-def test_wide_dictionary_becomes_numeric(spark):
+def test_too_few_bins_for_a_dictionary_is_an_error(spark):
     wide = dict(LABELS, origin=[f"A{i:03d}" for i in range(50)])
-    df = _flights(spark).withColumn("origin", F.lit("A007"))
-    out = df
-    for st in model.feature_stages(wide, 40):
-        out = st.transform(out)
-    attrs = out.schema["features"].metadata["ml_attr"]["attrs"]
-    nominal = {a["idx"] for a in attrs.get("nominal", [])}
-    assert 6 not in nominal and {0, 1, 4, 7} <= nominal
+    with pytest.raises(ValueError, match="f6 .*50"):
+        model.feature_stages(wide, 40)
+
+
+def test_fewer_rows_than_categories_keep_the_slot_categorical(spark):
+    wide = dict(LABELS, origin=LABELS["origin"] + [f"A{i:03d}" for i in range(900)])
+    df = _flights(spark, n=300)
+    settings = model.TreeSettings(max_depth=4, min_instances_per_node=5)
+    plain = model.fit_tree(df, LABELS, settings).stages[-1].toDebugString
+    many = model.fit_tree(df, wide, settings)
+    assert many.stages[-1].toDebugString.split("\n")[1:] == plain.split("\n")[1:]
 
 
 def test_saved_model_predicts_the_same_and_node_table_scores_alike(spark, tmp_path):
@@ -112,6 +116,7 @@ def test_training_job_beats_or_matches_the_on_time_baseline(spark, sf001):
     assert report["training_rows"] > 0 and report["holdout_rows"] > 0
     baseline = report["holdout_delayed"] / report["holdout_rows"]
     assert report["test_error"] <= baseline + 0.02
+    assert training.train_tree(spark, sf001).first()["nodes"] > 1
 
 
 def test_stump_agrees_with_a_depth_one_spark_tree(spark):
