@@ -139,8 +139,8 @@ def near_copies(documents: DataFrame, k: int = 5, percent: int = 75,
                   "repeated-shingles")
     frequent = np.concatenate([np.zeros(0, np.uint64)] + [
         np.frombuffer(r["keys"], np.uint64) for r in told.filter("owner IS NULL").collect()])
-    parts = told.filter("owner IS NOT NULL").groupBy(F.col("owner").alias("node")).agg(
-        F.collect_set("keys").alias("parts")).join(
+    parts = told.filter("owner IS NOT NULL").select(
+        F.col("owner").alias("node"), F.array("keys").alias("parts")).join(
         classes.select("node", F.col("n_shingles").alias("n")), "node")
     sets = stored(parts.mapInArrow(
         _candidates(percent, frequent), "node bigint, n bigint, shared bigint, tokens binary, "

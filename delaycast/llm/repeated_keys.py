@@ -18,6 +18,7 @@ from delaycast.llm.text import Texts, mix, packed, pieces, unpacked
 
 QUESTIONS = ("bucket int, owners binary, sizes binary, keys binary, known boolean, "
              "witnesses binary, weights binary")
+PARTS = "shard int, owners binary, sizes binary, keys binary"
 ANSWERS = "owner bigint, keys binary"
 
 
@@ -83,7 +84,7 @@ def among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
 
 
-def _answers(table: pa.Table, hot: int | None) -> pa.Table:
+def _answers(table: pa.Table, hot: int | None, shards: int) -> pa.Table:
     known = table.filter(table["known"])
     asked = table.filter(pa.compute.invert(table["known"]))
     keys, _ = unpacked(asked["keys"], np.uint64)
@@ -103,8 +104,18 @@ def _answers(table: pa.Table, hot: int | None) -> pa.Table:
     more_keys, _ = unpacked(known["keys"], np.uint64)
     owner = np.concatenate([owners[found > 0], more])
     size = np.concatenate([found[found > 0], more_sizes]).astype(np.int64)
-    told = pa.table({"owner": pa.array(owner, pa.int64()),
-                     "keys": packed(np.concatenate([keys[again], more_keys]), size)})
+    # One row for each shard of owners: the number of rows does not grow with that of texts.
+    shard = bucket_of(owner.view(np.uint64), shards)
+    every, start = np.concatenate([keys[again], more_keys]), np.cumsum(size) - size
+    order = np.argsort(shard, kind="stable")
+    size, start = size[order], start[order]
+    every = every[np.arange(len(every)) + np.repeat(start - (np.cumsum(size) - size), size)]
+    used, first = np.unique(shard[order], return_index=True)
+    in_row = np.diff(np.append(first, len(owner)))
+    told = pa.table({
+        "shard": pa.array(used, pa.int32()), "owners": packed(owner[order], in_row),
+        "sizes": packed(size, in_row),
+        "keys": packed(every, np.add.reduceat(size, first) if len(first) else size)})
     if hot is None:
         return told
     totals = (np.searchsorted(in_order, repeated, "right")
@@ -112,7 +123,24 @@ def _answers(table: pa.Table, hot: int | None) -> pa.Table:
     np.add.at(totals, np.searchsorted(repeated, witnesses), weights)
     frequent = repeated[totals >= hot]
     return pa.concat_tables([told, pa.table({
-        "owner": pa.nulls(1, pa.int64()), "keys": packed(frequent, np.array([len(frequent)]))})])
+        "shard": pa.nulls(1, pa.int32()), "owners": pa.nulls(1, pa.binary()),
+        "sizes": pa.nulls(1, pa.binary()),
+        "keys": packed(frequent, np.array([len(frequent)]))})])
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """All keys of each owner of a shard, or all frequent keys."""
+    keys, in_row = unpacked(table["keys"], np.uint64)
+    if table["shard"][0].as_py() is None:
+        return pa.table({"owner": pa.nulls(1, pa.int64()), "keys": packed(keys, np.array([len(keys)]))})
+    owner = np.repeat(unpacked(table["owners"], np.int64)[0], unpacked(table["sizes"], np.int64)[0])
+    order = np.lexsort((keys, owner))
+    keys, owner = keys[order], owner[order]
+    new = _runs(keys, owner)
+    keys, owner = keys[new], owner[new]
+    first = _runs(owner)
+    return pa.table({"owner": pa.array(owner[first], pa.int64()),
+                     "keys": packed(keys, np.diff(np.append(first, len(owner))))})
 
 
 def repeated_keys(documents: DataFrame, keys_of: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
@@ -120,8 +148,8 @@ def repeated_keys(documents: DataFrame, keys_of: Callable[[Texts], tuple[np.ndar
     """``owner``, ``keys``: for each row key, packed 64-bit keys that occur again in the corpus.
 
     ``documents`` has the columns ``text`` and ``row_key``. ``keys_of`` returns the keys of a
-    piece and the text that each belongs to, in order of the texts. An owner can have several
-    rows. With ``hot``, rows without owner list the keys that occur at least so often.
+    piece and the text that each belongs to, in order of the texts. With ``hot``, a row without
+    owner lists the keys that occur at least so often.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in pieces(batches):
@@ -131,4 +159,5 @@ def repeated_keys(documents: DataFrame, keys_of: Callable[[Texts], tuple[np.ndar
                 yield _questions(keys, owner, handles, buckets)
 
     return (documents.select("text", "row_key").mapInArrow(ask, QUESTIONS)
-            .groupBy("bucket").applyInArrow(lambda table: _answers(table, hot), ANSWERS))
+            .groupBy("bucket").applyInArrow(lambda table: _answers(table, hot, buckets), PARTS)
+            .groupBy("shard").applyInArrow(_gathered, ANSWERS))

@@ -31,7 +31,8 @@ from delaycast.llm.text import (Anchors, Texts, anchors, grams, owners, packed,
                                 range_hashes, row_key, unpacked, with_text, words)
 
 SUFFIXES = ("bucket int, settled boolean, places binary, owners binary, counts binary, "
-            "first binary, left binary, more binary, weight binary, text binary")
+            "first binary, left binary, more binary, weight binary, text binary, "
+            "text_bytes bigint")
 SPANS = "owner bigint, spans binary"
 
 
@@ -159,7 +160,10 @@ def _packed_suffixes(symbols: _Symbols, rule: Rule, buckets: int, place: np.ndar
         "first": packed((first - symbols.starts[text_of]).astype(np.int32), in_row),
         "left": packed((at - first).astype(np.uint8), in_row),
         "more": packed((last - first).astype(np.uint8), in_row),
-        "weight": packed(weight, in_row), "text": packed(text, bytes_in_row)})
+        "weight": packed(weight, in_row), "text": pa.array([
+            pa.compress(text[b - n:b], "zstd", asbytes=True)
+            for b, n in zip(np.cumsum(bytes_in_row).tolist(), bytes_in_row.tolist())], pa.binary()),
+        "text_bytes": pa.array(bytes_in_row, pa.int64())})
 
 
 def _word_hashes(text: np.ndarray, piece: int = 1 << 20) -> np.ndarray:
@@ -211,7 +215,8 @@ def _repeated_spans(table: pa.Table, rule: Rule) -> pa.Table:
     low, high = np.where(settled, 0, 256), np.where(settled, 0, -1)
     n = int((~settled).sum())
     if n:
-        text, _ = unpacked(table["text"], np.uint8)
+        text = np.concatenate([np.frombuffer(pa.decompress(t.as_buffer(), n, "zstd"), np.uint8)
+                               for t, n in zip(table["text"], table["text_bytes"].to_pylist())])
         symbols = _word_hashes(text) if rule.by_word else text
         lengths = more[:n] + rule.window
         at = np.cumsum(lengths) - lengths + left[:n]
@@ -273,8 +278,8 @@ def repeated_spans(documents: DataFrame, rule: Rule, bucket_bytes: int = 32 << 2
     told = stored(repeated_keys(texts, keys_of, buckets, often), "repeated-prefixes")
     frequent = np.concatenate([np.zeros(0, np.uint64)] + [
         np.frombuffer(r["keys"], np.uint64) for r in told.filter("owner IS NULL").collect()])
-    prefixes = told.filter("owner IS NOT NULL").groupBy(F.col("owner").alias("row_key")).agg(
-        F.collect_set("keys").alias("parts"))
+    prefixes = told.filter("owner IS NOT NULL").select(
+        F.col("owner").alias("row_key"), F.array("keys").alias("parts"))
     # Both joins read the same columns of the texts, so Spark shuffles the texts once.
     spans = (texts.join(prefixes.hint("shuffle_hash"), "row_key").mapInArrow(
         _suffixes(rule, frequent, 4 * buckets), SUFFIXES)
