@@ -84,6 +84,27 @@ def among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
 
 
+def by_shard(owner: np.ndarray, size: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
+    """Lists of values and their owners, packed into one row for each shard of owners.
+
+    The number of rows then does not grow with that of texts.
+    """
+    shard, start = bucket_of(owner.view(np.uint64), shards), np.cumsum(size) - size
+    order = np.argsort(shard, kind="stable")
+    used, first = np.unique(shard[order], return_index=True)
+    in_row, size = np.diff(np.append(first, len(owner))), size[order]
+    return pa.table({
+        "shard": pa.array(used, pa.int32()), "owners": packed(owner[order], in_row),
+        "sizes": packed(size, in_row), "keys": packed(
+            reordered(values, start[order], size),
+            np.add.reduceat(size, first) if len(first) else size)})
+
+
+def reordered(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The lists that begin at ``start`` in ``values``, end to end in that order."""
+    return values[np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)]
+
+
 def _answers(table: pa.Table, hot: int | None, shards: int) -> pa.Table:
     known = table.filter(table["known"])
     asked = table.filter(pa.compute.invert(table["known"]))
@@ -104,18 +125,7 @@ def _answers(table: pa.Table, hot: int | None, shards: int) -> pa.Table:
     more_keys, _ = unpacked(known["keys"], np.uint64)
     owner = np.concatenate([owners[found > 0], more])
     size = np.concatenate([found[found > 0], more_sizes]).astype(np.int64)
-    # One row for each shard of owners: the number of rows does not grow with that of texts.
-    shard = bucket_of(owner.view(np.uint64), shards)
-    every, start = np.concatenate([keys[again], more_keys]), np.cumsum(size) - size
-    order = np.argsort(shard, kind="stable")
-    size, start = size[order], start[order]
-    every = every[np.arange(len(every)) + np.repeat(start - (np.cumsum(size) - size), size)]
-    used, first = np.unique(shard[order], return_index=True)
-    in_row = np.diff(np.append(first, len(owner)))
-    told = pa.table({
-        "shard": pa.array(used, pa.int32()), "owners": packed(owner[order], in_row),
-        "sizes": packed(size, in_row),
-        "keys": packed(every, np.add.reduceat(size, first) if len(first) else size)})
+    told = by_shard(owner, size, np.concatenate([keys[again], more_keys]), shards)
     if hot is None:
         return told
     totals = (np.searchsorted(in_order, repeated, "right")

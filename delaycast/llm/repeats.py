@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.llm.repeated_keys import bucket_of, repeated_keys
+from delaycast.llm.repeated_keys import PARTS, bucket_of, by_shard, reordered, repeated_keys
 from delaycast.llm.tables import stored, text_buckets
 from delaycast.llm.text import (Anchors, Texts, anchors, grams, owners, packed, pieces,
                                 range_hashes, row_key, unpacked, with_text, words)
@@ -33,7 +33,7 @@ from delaycast.llm.text import (Anchors, Texts, anchors, grams, owners, packed,
 SUFFIXES = ("bucket int, settled boolean, places binary, owners binary, counts binary, "
             "first binary, left binary, more binary, weight binary, text binary, "
             "text_bytes bigint")
-SPANS = "owner bigint, spans binary"
+SPANS = "row_key bigint, parts array<binary>"
 
 
 @dataclass(frozen=True)
@@ -201,7 +201,7 @@ def _node_of(order: np.ndarray, common: np.ndarray, depth: int) -> np.ndarray:
     return node
 
 
-def _repeated_spans(table: pa.Table, rule: Rule) -> pa.Table:
+def _repeated_spans(table: pa.Table, rule: Rule, shards: int) -> pa.Table:
     """Spans of symbols that repeated windows cover, for each text of a bucket."""
     table = table.sort_by("settled")
     places, _ = unpacked(table["places"], np.int64)
@@ -251,8 +251,17 @@ def _repeated_spans(table: pa.Table, rule: Rule) -> pa.Table:
     # Each list starts with the text's place, which tells texts apart whose keys collide.
     lead = np.cumsum(sizes[some]) - sizes[some]
     values = np.insert(spans.astype(np.int64).ravel(), 2 * lead, places[some])
-    return pa.table({"owner": pa.array(handles[some], pa.int64()),
-                     "spans": packed(values, 2 * sizes[some] + 1)})
+    return by_shard(handles[some], 2 * sizes[some] + 1, values, shards)
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """All lists of spans of each text of a shard."""
+    owner, size, values = (unpacked(table[c], np.int64)[0] for c in ("owners", "sizes", "keys"))
+    order = np.argsort(owner, kind="stable")
+    lists = packed(reordered(values, (np.cumsum(size) - size)[order], size[order]), size[order])
+    texts, first = np.unique(owner[order], return_index=True)
+    return pa.table({"row_key": pa.array(texts), "parts": pa.ListArray.from_arrays(
+        pa.array(np.append(first, len(owner)), pa.int32()), lists)})
 
 
 def repeated_spans(documents: DataFrame, rule: Rule, bucket_bytes: int = 32 << 20,
@@ -283,8 +292,8 @@ def repeated_spans(documents: DataFrame, rule: Rule, bucket_bytes: int = 32 << 2
     # Both joins read the same columns of the texts, so Spark shuffles the texts once.
     spans = (texts.join(prefixes.hint("shuffle_hash"), "row_key").mapInArrow(
         _suffixes(rule, frequent, 4 * buckets), SUFFIXES)
-        .groupBy("bucket").applyInArrow(lambda table: _repeated_spans(table, rule), SPANS)
-        .groupBy(F.col("owner").alias("row_key")).agg(F.collect_set("spans").alias("parts")))
+        .groupBy("bucket").applyInArrow(lambda table: _repeated_spans(table, rule, buckets), PARTS)
+        .groupBy("shard").applyInArrow(_gathered, SPANS))
     return texts.join(spans.hint("shuffle_hash"), "row_key", "left")
 
 
