@@ -45,6 +45,36 @@ def flight_weather_join(flights: DataFrame, weather: DataFrame) -> DataFrame:
     return f.join(w, cond, "inner").select(*JOIN_COLUMNS)
 
 
+def flight_dates(flights: DataFrame) -> DataFrame:
+    """Add ``flight_date`` to flights that carry their ``file_name``; drop those of undated files.
+
+    A line has only a day of month. Late lines sit in a later file, so the flight's date is the
+    latest one with that day that is not after the file's. No two neighbouring months lack a day,
+    hence one of the file's month and the two before has it.
+    """
+    text = F.regexp_extract("file_name", "_([0-9]{4}_[0-9]{2}_[0-9]{2})_", 1)
+    filed = flights.withColumn("_file", F.try_to_timestamp(text, F.lit("yyyy_MM_dd")).cast("date"))
+    days = [F.date_add(F.add_months(F.trunc("_file", "month"), -back), F.col("day_of_month") - 1)
+            for back in range(3)]
+    fits = [F.when((F.dayofmonth(d) == F.col("day_of_month")) & (d <= F.col("_file")), d) for d in days]
+    return filed.withColumn("flight_date", F.coalesce(*fits)).drop("_file").filter(
+        "flight_date IS NOT NULL")
+
+
+def dated_weather_join(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """The exact-minute join by full date, for files of several months.
+
+    ``flights`` have their ``file_name``. Another month's files change none of the other rows.
+    """
+    f = flight_dates(_flights(flights))
+    w = weather.select(F.col("line_id").alias("weather_line_id"), "airport_id", "year", "month", "day",
+                       "time", "wind_speed")
+    same = ((F.year("flight_date") == w["year"]) & (F.month("flight_date") == w["month"])
+            & (f["day_of_month"] == w["day"]) & (f["scheduled_departure_time"] == w["time"])
+            & (f["origin_id"] == w["airport_id"]))
+    return f.join(w, same).select("flight_line_id", "weather_line_id", "flight_date", "wind_speed")
+
+
 def clock_minutes(hhmm):
     """Minutes since midnight of an HHMM clock value: hours * 60 + minutes."""
     return F.floor(hhmm / 100) * 60 + F.pmod(hhmm, F.lit(100))
@@ -168,3 +198,20 @@ SELECT airport_id, day, time, count(*) AS observations, count(DISTINCT wind_spee
 FROM scan_weather WHERE accepted
 GROUP BY airport_id, day, time HAVING count(*) >= 2
 """
+
+DATED_WEATHER_JOIN_SQL = f"""
+WITH {_ACCEPTED},
+filed AS (
+  SELECT f.*, CAST(try_strptime(regexp_extract(file_name, '_([0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}})_', 1),
+                                '%Y_%m_%d') AS DATE) AS file_date
+  FROM f JOIN flight_csv USING (line_id)),
+dated AS (
+  SELECT line_id, any_value(filed.origin_id) AS origin_id,
+         any_value(filed.scheduled_departure_time) AS scheduled_departure_time,
+         max(file_date - CAST(back AS INTEGER)) AS flight_date
+  FROM filed, range(92) AS r(back)
+  WHERE day(file_date - CAST(back AS INTEGER)) = day_of_month GROUP BY line_id)
+SELECT d.line_id AS flight_line_id, w.line_id AS weather_line_id, d.flight_date, w.wind_speed
+FROM dated d JOIN w ON w.year = year(flight_date) AND w.month = month(flight_date)
+  AND w.day = day(flight_date) AND w.time = d.scheduled_departure_time AND w.airport_id = d.origin_id
+"""

@@ -22,6 +22,7 @@ from dataclasses import dataclass, replace
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +94,20 @@ def tree_pipeline(labels: dict[str, list[str]],
     return Pipeline(stages=[*feature_stages(labels, settings.max_bins), tree])
 
 
+def share_pipeline(labels: dict[str, list[str]],
+                   settings: TreeSettings = TreeSettings()) -> Pipeline:
+    """A tree that predicts the share of delayed training rows in a row's leaf.
+
+    For labels 0 and 1 variance is half the Gini impurity, so the splits are those of the delay
+    tree; leaves of the same class stay apart.
+    """
+    tree = DecisionTreeRegressor(
+        featuresCol="features", labelCol="label", predictionCol="prediction",
+        maxDepth=settings.max_depth, maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_instances_per_node, seed=settings.seed)
+    return Pipeline(stages=[*feature_stages(labels, settings.max_bins), tree])
+
+
 def forest_pipeline(labels: dict[str, list[str]], settings: TreeSettings = TreeSettings(),
                     trees: int = 20) -> Pipeline:
     forest = RandomForestClassifier(
@@ -103,8 +118,9 @@ def forest_pipeline(labels: dict[str, list[str]], settings: TreeSettings = TreeS
 
 
 def fit_tree(training: DataFrame, labels: dict[str, list[str]],
-             settings: TreeSettings = TreeSettings()) -> PipelineModel:
-    """Fit the delay tree on typed, labelled training rows.
+             settings: TreeSettings = TreeSettings(), shares: bool = False) -> PipelineModel:
+    """Fit the delay tree on typed, labelled training rows; with ``shares``, one that predicts the
+    share of delays.
 
     Spark uses at most one bin per training row. Where a slot has more categories than there are
     rows, every row is used several times and the minimum node size grows alike, which leaves the
@@ -116,7 +132,7 @@ def fit_tree(training: DataFrame, labels: dict[str, list[str]],
         training = training.withColumn(
             "_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
         settings = replace(settings, min_instances_per_node=copies * settings.min_instances_per_node)
-    return tree_pipeline(labels, settings).fit(training)
+    return (share_pipeline if shares else tree_pipeline)(labels, settings).fit(training)
 
 
 def save_model(model: PipelineModel, path: str) -> None:

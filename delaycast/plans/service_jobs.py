@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from delaycast.functions.text import clean, parse_decimal
 from delaycast.operators import categories, events, feed, reports
 from delaycast.operators.numbering import consecutive_ids
-from delaycast.plans import features, model, stump, table_jobs, training
+from delaycast.plans import features, model, model_names, stump, table_jobs, training
 from delaycast.schemas import FLIGHT_FIELDS
 from delaycast.session import checkpoint, join_path, run_folder
 from delaycast.sources import lines
@@ -241,8 +241,8 @@ def periodic_retrain(spark: SparkSession, folder: str, out_folder: str | None =
     """One retraining run: the original training rows plus the stored replayed flights.
 
     Fits a new tree with the production settings, scores it and the current model on the same
-    hold-out, writes the new version under ``out_folder`` and a pointer naming the model to use
-    (the new one only if it is not worse). The scoring stream loads the pointed model when it
+    hold-out, writes the new version and a report under ``out_folder`` and, unless it is worse,
+    publishes it under the model's name. The scoring stream loads the model of that name when it
     (re)starts; a scheduler runs this job periodically.
     """
     run = training.trained_run(spark, folder)
@@ -259,18 +259,20 @@ def periodic_retrain(spark: SparkSession, folder: str, out_folder: str | None =
     # Replayed flights come from the hold-out: those on its side of the split stay out.
     incoming = features.train_test_split(incoming).filter("is_training")
     rows = joined.filter("is_training").select(*columns).unionByName(incoming.select(*columns))
-    current = model.load_model(run.model_path)
-    refit = model.fit_tree(rows, labels, model.TreeSettings(
-        min_instances_per_node=current.stages[-1].getMinInstancesPerNode()))
+    current_path = model_names.current_model(spark, run.models_path)
+    current = model.load_model(current_path)
+    refit = model.fit_tree(rows, labels)
     new_path = join_path(out, "model")
     model.save_model(refit, new_path)
     current_error = model.error_summary(current.transform(holdout)).first()["test_error"]
     new_summary = model.error_summary(refit.transform(holdout)).first()
     keep_new = (new_summary["test_error"] is not None
                 and (current_error is None or new_summary["test_error"] <= current_error))
+    if keep_new:
+        model_names.publish_model(spark, run.models_path, new_path)
     report = spark.createDataFrame(
         [(new_path, rows.count(), new_summary["rows"], current_error, new_summary["test_error"],
-          new_path if keep_new else run.model_path)],
+          new_path if keep_new else current_path)],
         "new_model STRING, training_rows BIGINT, holdout_rows BIGINT, current_error DOUBLE, "
         "new_error DOUBLE, model_in_use STRING")
     report.write.mode("errorifexists").parquet(join_path(out, "pointer"))

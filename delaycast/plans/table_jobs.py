@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.operators import (categories, events, feed, reports, scoring_log, topic_checks,
-                                 weather_join)
+from delaycast.operators import (categories, drift, events, feed, origin_delays, reports,
+                                 scoring_log, topic_checks, weather_join)
 from delaycast.operators.numbering import stored
 from delaycast.plans import features
 from delaycast.schemas import FEED_FIELDS, FLIGHT_FIELDS
@@ -86,6 +86,24 @@ def asof_weather_join(spark: SparkSession, folder: str, max_gap_minutes: int = 6
                                           accepted_weather(spark, folder), max_gap_minutes)
 
 
+def dated_weather_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable flights joined to weather by full date, so that files may span several months."""
+    flights = lines.scan_flights(read_table(spark, folder, "flight_csv"), keep=("file_name",))
+    return weather_join.dated_weather_join(lines.accepted_rows(flights),
+                                           accepted_weather(spark, folder))
+
+
+def recent_origin_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of late departures at each flight's origin in the three hours before."""
+    return origin_delays.recent_origin_delays(stored(accepted_flights(spark, folder)))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift of each model feature from the training rows to the readable topic messages."""
+    joined = features.train_test_split(flight_weather_join(spark, folder))
+    return drift.feature_drift(joined.filter("is_training"), accepted_events(spark, folder))
+
+
 def unmatched_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Readable flights that the exact weather join drops."""
     return weather_join.unmatched_flights(accepted_flights(spark, folder),

@@ -15,14 +15,14 @@ the fit, the evaluation and the export start from stored rows instead of re-pars
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.operators import categories, events, weather_join
-from delaycast.plans import features, model
+from delaycast.plans import features, model, model_names
 from delaycast.session import checkpoint, join_path, run_folder
 from delaycast.sources import lines
 from delaycast.sources.tables import read_table
@@ -38,6 +38,11 @@ class TrainingRun:
     def model_path(self) -> str:
         return join_path(self.folder, "model")
 
+    @property
+    def models_path(self) -> str:
+        """Which model is current (see ``plans.model_names``)."""
+        return join_path(self.folder, "model-names")
+
     @property
     def dictionaries_path(self) -> str:
         return join_path(self.folder, "dictionaries")
@@ -91,8 +96,8 @@ def train_delay_model(spark: SparkSession, folder: str, out_folder: str | None =
                       settings: model.TreeSettings = model.TreeSettings()) -> DataFrame:
     """Run the whole training job and return its one-row report.
 
-    Columns: training_rows, holdout_rows, holdout_delayed and test_error (NULL when the hold-out
-    is empty). Outputs are written under ``out_folder`` (see :class:`TrainingRun`).
+    Columns: training_rows, holdout_rows, holdout_delayed, holdout_caught (delays predicted as
+    such) and test_error (NULL when the hold-out is empty). Outputs are written under ``out_folder`` (see :class:`TrainingRun`).
     """
     run = TrainingRun(out_folder or run_folder(spark, "training"))
     fitted = _train(spark, folder, run, settings)
@@ -100,52 +105,15 @@ def train_delay_model(spark: SparkSession, folder: str, out_folder: str | None =
     return _report(spark, run, fitted)
 
 
-VALIDATION_SEED = 43
-VALIDATION_PERCENT = 25
-MIN_INSTANCE_FRACTIONS = (0.0, 0.002, 0.01, 0.05, 0.2)
-VALIDATION_MARGIN = 0.01
-
-
-def choose_min_instances(training: DataFrame, labels: dict[str, list[str]],
-                         settings: model.TreeSettings,
-                         fractions: tuple[float, ...] = MIN_INSTANCE_FRACTIONS,
-                         margin: float = VALIDATION_MARGIN) -> int:
-    """Pick the tree's minimum rows per node by validation.
-
-    A depth-9 tree that may split down to single rows overfits small or noisy inputs. The training
-    side is split again by a second seeded hash of the flight key. Candidates, as fractions of the
-    fitted rows, are tried from the smallest, which is the configured one; the first tree that
-    splits at all and whose error on the other part is at most ``margin`` above always predicting
-    "on time" wins. If none is that good, the best of those that split does.
-    """
-    holdback = features.split_bucket(VALIDATION_SEED) < VALIDATION_PERCENT
-    fit_part, check_part = training.filter(~holdback), training.filter(holdback)
-    rows = fit_part.count()
-    tried = []
-    for size in sorted({max(settings.min_instances_per_node, int(rows * f)) for f in fractions}):
-        if not rows:
-            break
-        fitted = model.fit_tree(fit_part, labels, replace(settings, min_instances_per_node=size))
-        if fitted.stages[-1].numNodes == 1:
-            continue
-        found = model.error_summary(fitted.transform(check_part)).first()
-        excess = (found["errors"] - found["delayed"]) / max(1, found["rows"])
-        if excess <= margin:
-            return size
-        tried.append((excess, size))
-    return min(tried)[1] if tried else settings.min_instances_per_node
-
-
 def _train(spark: SparkSession, folder: str, run: TrainingRun,
            settings: model.TreeSettings) -> PipelineModel:
     joined = prepare_training_data(spark, folder, run)
     training = joined.filter("is_training")
     if training.isEmpty():
         raise ValueError(f"no joined flights on the training side in {folder}")
-    labels = dictionary_labels(spark, run)
-    chosen = choose_min_instances(training, labels, settings)
-    fitted = model.fit_tree(training, labels, replace(settings, min_instances_per_node=chosen))
+    fitted = model.fit_tree(training, dictionary_labels(spark, run), settings)
     model.save_model(fitted, run.model_path)
+    model_names.publish_model(spark, run.models_path, run.model_path)
     events.write_lines(events.holdout_lines(joined.filter(~F.col("is_training"))), run.holdout_path)
     return fitted
 
@@ -158,8 +126,10 @@ def _report(spark: SparkSession, run: TrainingRun, fitted: PipelineModel) -> Dat
         F.count(F.when(F.col("is_training"), 1)).alias("training_rows"),
         F.count(F.when(hold, 1)).alias("holdout_rows"),
         F.count(F.when(hold & (F.col("label") == 1.0), 1)).alias("holdout_delayed"),
+        F.count(F.when(hold & (F.col("label") == 1.0) & (F.col("prediction") == 1.0), 1))
+        .alias("holdout_caught"),
         F.count(F.when(hold & (F.col("prediction") != F.col("label")), 1)).alias("_errors"),
-    ).select("training_rows", "holdout_rows", "holdout_delayed",
+    ).select("training_rows", "holdout_rows", "holdout_delayed", "holdout_caught",
              F.try_divide(F.col("_errors"), F.col("holdout_rows")).cast("double")
              .alias("test_error"))
 

@@ -12,17 +12,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from delaycast.plans.model_names import current_model
 from delaycast.session import join_path
 from delaycast.streaming import runner, topic
 
 
-def start_prediction_service(spark: SparkSession, bootstrap_servers: str, model_path: str,
+def start_prediction_service(spark: SparkSession, bootstrap_servers: str, models_path: str,
                              dictionaries_path: str, out_folder: str, topic_name: str = "flights",
                              trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start scoring the topic; predictions and rejects go to folders under ``out_folder``."""
+    """Start scoring the topic with the model published last in the registry ``models_path``.
+
+    Predictions and rejects go to folders under ``out_folder``.
+    """
     messages = topic.kafka_messages(spark, bootstrap_servers, topic_name)
     outputs = topic.ScoringOutputs(join_path(out_folder, "predictions"),
                                    join_path(out_folder, "rejects"),
                                    join_path(out_folder, "_checkpoints"))
-    return topic.start_scoring(spark, messages, model_path, dictionaries_path, outputs,
-                               trigger or runner.SERVICE_TRIGGER)
+    return topic.start_scoring(spark, messages, current_model(spark, models_path),
+                               dictionaries_path, outputs, trigger or runner.SERVICE_TRIGGER)

@@ -111,14 +111,30 @@ def test_stump_equals_brute_force(spark):
     assert stump.wind_stump(single).count() == 0
 
 
-def test_training_job_beats_or_matches_the_on_time_baseline(spark, sf001):
+def test_training_job_reports_its_holdout(spark, sf001):
     report = training.train_delay_model(spark, sf001).first()
-    assert report["training_rows"] > 0 and report["holdout_rows"] > 0
-    baseline = report["holdout_delayed"] / report["holdout_rows"]
-    assert report["test_error"] <= baseline + 0.02
+    assert report["training_rows"] > 0
+    assert 0 < report["holdout_caught"] <= report["holdout_delayed"] < report["holdout_rows"]
     assert training.train_tree(spark, sf001).first()["nodes"] > 1
 
 
+def test_learnable_delays_are_caught_on_unseen_flights(spark):
+    flights = _flights(spark, n=4000)
+    fitted = model.fit_tree(flights.filter("line_id % 4 <> 0"), LABELS)
+    unseen = model.error_summary(fitted.transform(flights.filter("line_id % 4 = 0"))).first()
+    assert unseen["caught"] > 0.9 * unseen["delayed"]
+    assert unseen["errors"] < 0.2 * unseen["delayed"]
+
+
+def test_leaf_shares_agree_with_the_predicted_class(spark):
+    flights = _flights(spark, n=4000)
+    classes, shares = (model.fit_tree(flights, LABELS, shares=flag).transform(flights).select(
+        "line_id", F.col("prediction").alias(name)) for flag, name in ((False, "class"), (True, "share")))
+    both = classes.join(shares, "line_id")
+    assert both.filter("share NOT BETWEEN 0 AND 1").isEmpty()
+    assert both.filter("(share > 0.5) = (class = 1.0)").count() > 0.99 * both.count()
+
+
 def test_stump_agrees_with_a_depth_one_spark_tree(spark):
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.feature import VectorAssembler
@@ -133,10 +149,6 @@ def test_stump_agrees_with_a_depth_one_spark_tree(spark):
     assert tree._call_java("rootNode").split().threshold() == ours["threshold"]
 
 
-def test_node_size_choice_survives_tiny_inputs(spark):
+def test_tiny_inputs_can_be_fitted(spark):
     tiny = _flights(spark, n=3)
-    chosen = training.choose_min_instances(tiny, LABELS, model.TreeSettings(max_bins=64))
-    assert chosen >= 1
-    fitted = model.fit_tree(tiny, LABELS, model.TreeSettings(max_bins=64,
-                                                             min_instances_per_node=chosen))
-    assert fitted.transform(tiny).count() == 3
+    assert model.fit_tree(tiny, LABELS, model.TreeSettings(max_bins=64)).transform(tiny).count() == 3
