@@ -211,7 +211,8 @@ def status_boards(spark: SparkSession, folder: str) -> DataFrame:
 
 def wind_stump(spark: SparkSession, folder: str) -> DataFrame:
     """The depth-one wind tree over all joined rows (see ``plans.stump``)."""
-    return stump.wind_stump(table_jobs.assemble_features(spark, folder))
+    return stump.wind_stump(table_jobs.flight_weather_join(spark, folder).select(
+        features.imputed_wind().alias("f8"), features.delay_label().alias("label")))
 
 
 def holdout_verdicts(spark: SparkSession, folder: str) -> DataFrame:
