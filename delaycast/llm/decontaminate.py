@@ -199,7 +199,7 @@ def _agreement(item: Template, document: Template, shift: int, starts: set[int],
         return None
     slots &= ~opening | renamed
     same, fixed = bool((there == own).all()), len(places) - slots.sum()
-    if 2 * fixed >= len(places) and (same or _consistent(own[slots], there[slots])):
+    if same or 2 * fixed >= len(places) and _consistent(own[slots], there[slots]):
         return part, same
     return None
 
@@ -246,7 +246,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8,
 
     Returns one row per pair: ``doc_id``, ``item_id``, ``share`` (matched part of the item's words),
     ``same_values`` (false if numbers, names or units differ) and ``row_key``. At least ``share`` of the item
-    must match without gaps in order, and half of that must be fixed words. Items are sent to the
+    must match without gaps in order; where values differ, half of that must be fixed words. Items go to the
     tasks in blocks of ``block_items``, each compared with all documents, so the memory of a task
     does not grow with the benchmark. Missing texts match nothing; repeated rows match each.
     """
