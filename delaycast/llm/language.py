@@ -12,14 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaycast.llm.text import Texts, pieces, with_text
+from delaycast.llm.text import Texts, pieces, row_key, with_text
 
 UNKNOWN = "und"
 #: Letters are numbered below this; a number and the two before it make a gram.
 _LETTERS = 1 << 16
+#: Texts are of one length class if the number of their grams has the same power of two.
+_LENGTHS = 64
 
 
 def _letters() -> np.ndarray:
@@ -110,16 +113,20 @@ def language_profiles(labelled: DataFrame, top: int = 300) -> dict[str, np.ndarr
 
 
 def _judge(profiles: dict[str, np.ndarray], top: int):
-    """A function from a piece of text to the number of its language, its score and if it has any."""
+    """A function from a piece of text to each text's language, score, if it has any, and length class.
+
+    Languages are numbered in order.
+    """
     letters, languages = _letters(), sorted(profiles)
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.int64), *profiles.values()]))
     ranks = np.full((len(languages), len(vocabulary) + 1), -1)
     for i, lang in enumerate(languages):
         ranks[i, np.searchsorted(vocabulary, profiles[lang])] = np.arange(len(profiles[lang]))
 
-    def judge(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def judge(texts: Texts) -> tuple[np.ndarray, ...]:
         size = len(texts.starts) - 1
-        owner, gram, rank, _ = _profiles(texts, letters, top)
+        owner, gram, rank, count = _profiles(texts, letters, top)
+        length = np.log2(np.maximum(1, np.bincount(owner, count, size))).astype(np.int64)
         grams = np.bincount(owner, minlength=size)
         at = np.searchsorted(vocabulary, gram)
         at = np.where(np.append(vocabulary, -1)[at] == gram, at, len(vocabulary))
@@ -129,7 +136,7 @@ def _judge(profiles: dict[str, np.ndarray], top: int):
             near[i] = np.bincount(owner, np.where(
                 there < 0, 0, top - np.minimum(np.abs(there - rank), top)), size)
         judged = (grams > 0) & (len(languages) > 0)
-        return near.argmax(0), near.max(0) / np.maximum(1, grams * top) * judged, judged
+        return near.argmax(0), near.max(0) / np.maximum(1, grams * top) * judged, judged, length
     return judge
 
 
@@ -144,7 +151,7 @@ def identified(documents: DataFrame, profiles: dict[str, np.ndarray], top: int =
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in pieces(batches):
-            best, score, judged = judge(texts)
+            best, score, judged, _ = judge(texts)
             yield pa.record_batch({
                 "doc_id": texts.rows.column("doc_id"), "score": pa.array(score),
                 "lang_pred": pa.array(names[np.where(judged, best, -1)].tolist(), pa.string())})
@@ -154,19 +161,56 @@ def identified(documents: DataFrame, profiles: dict[str, np.ndarray], top: int =
     return texts.mapInArrow(label, schema)
 
 
+def score_limits(labelled: DataFrame, profiles: dict[str, np.ndarray], top: int = 300,
+                 sample: int = 5000, share: float = 0.6) -> np.ndarray:
+    """The least score of a text in each language (in order), by length class.
+
+    It is ``share`` of the score that 99% of the labelled texts of that length reach: real texts differ
+    from the labelled ones, but those in other languages score lower still. About ``sample`` texts of
+    each language are judged, whole and cut to several lengths, so short texts have a limit of their own.
+    """
+    judge = _judge(profiles, top)
+    limits = np.zeros((max(1, len(profiles)), _LENGTHS))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column("text")
+            for end in (8, 16, 32, 64, 128, 256, 512, 1024, None):
+                cut = pa.record_batch({"text": text if end is None else pc.utf8_slice_codeunits(text, 0, end)})
+                for texts in pieces([cut]):
+                    best, scores, judged, length = judge(texts)
+                    yield pa.record_batch([pa.array(c[judged]) for c in (best, length, scores)],
+                                          ["language", "length", "score"])
+
+    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
+    counts = known.groupBy("lang").count().withColumnRenamed("lang", "_lang")
+    drawn = known.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).filter(
+        F.pmod(row_key(), F.col("count")) < sample)
+    scores = drawn.select("text").mapInArrow(score, "language long, length long, score double")
+    found: dict[int, dict[int, float]] = {}
+    for row in scores.groupBy("language", "length").agg(
+            F.percentile_approx("score", 0.01).alias("low")).collect():
+        found.setdefault(row["language"], {})[row["length"]] = share * row["low"]
+    for language, low in found.items():
+        lengths = sorted(low)
+        limits[language] = np.interp(np.arange(_LENGTHS), lengths, [low[n] for n in lengths])
+    return limits
+
+
 def in_known_languages(documents: DataFrame, profiles: dict[str, np.ndarray],
-                       least_score: float = 0.05, top: int = 300) -> DataFrame:
+                       least_score: float | np.ndarray, top: int = 300) -> DataFrame:
     """The rows of ``documents``, all columns unchanged, whose text is in one of the languages.
 
-    Texts that are missing or have no letter go, and those with a score under ``least_score``, which
-    share next to nothing with any profile.
+    Texts that are missing or have no letter go, and those that score under ``least_score``: one number
+    for all, or the result of :func:`score_limits`.
     """
     judge = _judge(profiles, top)
+    limits = np.broadcast_to(least_score, (max(1, len(profiles)), _LENGTHS))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in pieces(batches):
-            _, score, judged = judge(texts)
-            yield texts.rows.filter(pa.array(judged & (score >= least_score)))
+            best, score, judged, length = judge(texts)
+            yield texts.rows.filter(pa.array(judged & (score >= limits[best, length])))
 
     return documents.filter("text IS NOT NULL").mapInArrow(choose, documents.schema)
 
