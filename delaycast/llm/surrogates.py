@@ -27,19 +27,54 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
 _CLASS = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 #: Titles that come before a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Don Doña".split()
+#: Common given names in English, German, French and Spanish; with a surname they are a name.
+GIVEN = """Aaron Adam Adrian Agnes Alain Alan Albert Alejandro Alexander Alexandra Alice Alicia Amanda Amy Ana
+    Andrea Andreas Andrew Angela Anja Ann Anna Anne Anthony Antoine Antonio Barbara Beatriz Ben Benjamin Bernard
+    Bernd Birgit Boris Brian Camille Carla Carlos Carmen Caroline Catherine Charles Charlotte Chloé Christian
+    Christina Christine Christopher Clara Claire Claudia Claus Cristina Daniel Daniela David Deborah Diego Dieter
+    Dominique Donald Dorothy Edward Elena Elizabeth Elisabeth Emily Emma Eric Erik Eva Felix Fernando Florian
+    Francisco François Françoise Frank Franz Frédéric Gabriel George Gérard Gerhard Guillaume Günter Hannah Hans
+    Heike Heinz Helen Helga Henri Henry Hugo Ines Isabel Isabelle Jack Jacob Jacques James Jan Jane Javier Jean
+    Jennifer Jens Jessica Jesús Joachim Johann Johannes John Jonas Jorge José Joseph Juan Julia Julie Julien
+    Jürgen Karen Karin Karl Katharina Katrin Kevin Klaus Lara Laura Laurent Lena Léa Linda Lisa Louis Louise Lucas
+    Lucía Luis Lukas Manuel Manuela Marc Marcel Marco Margaret Maria María Marie Mario Markus Marta Martin Martina
+    Mary Matthew Matthias Max Melanie Michael Michel Miguel Monika Monique Nancy Nathalie Nicolas Nicole Nina Olivia
+    Olivier Oliver Pablo Pascal Patricia Patrick Paul Paula Pedro Peter Petra Philip Philippe Pierre Pilar Rachel
+    Rafael Ralf Raúl Rebecca Richard Robert Rosa Ruth Sabine Samuel Sandra Sara Sarah Sebastian Sergio Simon Sofia
+    Sophie Stefan Stefanie Stephen Steven Susan Susanne Sylvie Thomas Tim Timothy Tom Ulrich Ursula Uwe Valérie
+    Víctor Victoria Walter Werner William Wolfgang Yves""".split()
+
+
+def _any(listed: list[str]) -> str:
+    """A pattern for any of these words that branches by first letter."""
+    return "|".join(f"{c}(?:{'|'.join(re.escape(w[1:]) for w in listed if w[0] == c)})"
+                    for c in sorted({w[0] for w in listed}))
+
+
+_CAPITAL = r"[^\W\d_a-zß-ÿ]"
+_WORD = rf"(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)*"
+_SURNAME = rf" (?:(?:{_CAPITAL}\.|von|van|der|den|de|del|la|du) )*{_WORD}"
+_VALUE = r"[^\s\"'<>,;&]"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?:password|passwd|secret|token|api_key|apikey)\s?[=:]\s?[\"']?[\w+/-]{8,}|\bAKIA[0-9A-Z]{16}\b",
+    "secret": r"(?i:password|passwd|passwort|passphrase|pwd|mot de passe|contraseña|secret|token|"
+              r"(?:api|access|private|secret)[ _-]?key)(?:[_-]\w+)?[\"']?\s{0,2}[=:]\s{0,2}[\"']?"
+              rf"(?:{_VALUE}{{8,}}|(?={_VALUE}*\d){_VALUE}{{4,}})|\bAKIA[0-9A-Z]{{16}}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\d)",
     "ssn": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}[ .-]\d{3,4}(?:[ .-]\d{2,4})*(?!\d)",
-    "name": rf"\b(?:{'|'.join(TITLES)})\.? [^\W\d_a-zß-ÿ][^\W\d_]+(?: [^\W\d_a-zß-ÿ][^\W\d_]+)?",
+    # International, national with a leading zero (no dates), in pairs, and in groups.
+    "phone": r"(?<![\w+])(?:(?:\+|00)[1-9](?:[ ./()-]{0,2}\d){7,13}(?!\d)"
+             r"|(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))\(?0[1-9](?:[ ./()-]{0,2}\d){6,10}(?!\d)"
+             r"|[6-9]\d{2}(?:[ .-]\d{2}){3}(?!\d)"
+             r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}[ .-]\d{3,4}(?:[ .-]\d{2,4})*(?!\d))",
+    "name": rf"\b(?:(?:(?:{_any(TITLES)})\.? )+{_WORD}(?:{_SURNAME})?|(?:{_any(GIVEN)})(?:-{_WORD})?"
+            rf"(?: (?:{_any(GIVEN)})\b)?{_SURNAME})",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: Any entity has a digit, an at sign, an assignment or a title; most lines have none.
-_HINT = re.compile(rf"[\d@=]|\b(?:{'|'.join(TITLES)})\b|(?:secret|token|passw|api_?key)")
+#: Any entity has a digit, an at sign, an assignment, a title or a given name; most lines have none.
+_HINT = re.compile(rf"[\d@=:]|AKIA|\b(?:{_any(TITLES + GIVEN)})\b")
 
 
 def permuted(digits: list[int], bases: list[int], key: bytes, rounds: int = 6) -> list[int]:
@@ -95,14 +130,15 @@ def surrogate(entity: str, kind: str, key: bytes) -> str:
     if kind == "email":
         return _replaced(entity, every[:entity.index("@")], key)
     if kind == "secret":
-        start = re.match(r"\w+\s?[=:]\s?[\"']?|AKIA", entity).end()
+        start = re.match(r"[^=:]+[=:]\s*[\"']?|AKIA", entity).end()
         if re.fullmatch("[0-9a-f]+", entity[start:]):
             digits = [int(c, 16) for c in entity[start:]]
             return entity[:start] + "".join(
                 f"{d:x}" for d in permuted(digits, [16] * len(digits), key))
         return _replaced(entity, every[start:], key)
     if kind == "phone" and entity[0] == "+":
-        return _replaced(entity, every[re.match(r"\+\d+", entity).end():], key)
+        country = re.match(r"\+(?:\d{1,3}(?!\d)|[17]|\d\d)", entity)
+        return _replaced(entity, every[country.end():], key)
     if kind == "iban":
         return _replaced(entity, every[2:], key)
     if kind == "name":
@@ -116,7 +152,7 @@ def surrogate(entity: str, kind: str, key: bytes) -> str:
 
 
 def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
-    """Replace all personal data and secrets in every text.
+    """Replace personal data and secrets of the kinds in ``PATTERNS`` in every text.
 
     Returns one row per input row: ``doc_id``, ``n_entities``, ``kinds`` (of each entity, in order)
     and ``text`` (the whole text, unchanged where nothing was found). The same ``key`` gives the same
