@@ -4,7 +4,8 @@ Every detected entity is replaced by another of the same kind and format: digits
 stay vowels, capitals stay capitals, in the same script. The replacement is a keyed permutation of
 all entities of one format (an alternating Feistel network over the characters), so equal entities
 get equal surrogates in every document and different ones never collide: no table of entities has
-to be kept or compared. Titles and the endings of names stay, which keeps gender. Card numbers keep a
+to be kept or compared. Each word of a name is replaced on its own, also where it stands alone in a text
+that has the full name. Titles and the endings of names stay, which keeps gender. Card numbers keep a
 valid check digit if they had one, and addresses stay inside their ranges.
 """
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType
 
+from delaycast.llm.decontaminate import OPENERS
 
 #: Characters that may stand for each other, by script and sound.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -77,6 +79,38 @@ _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATT
 _HINT = re.compile(rf"[\d@=:]|AKIA|\b(?:{_any(TITLES + GIVEN)})\b")
 
 
+#: The words of a name that tell who it is: no titles, no "von" or "de la".
+_NAME_WORD = re.compile(rf"\b(?!(?:{_any(TITLES)})\b){_CAPITAL}[^\W\d_]*")
+
+
+def entities(text: str) -> Iterator[tuple[str, str | None]]:
+    """``text`` in parts, each with the kind of entity that it is, or None.
+
+    The words of names that were found are names wherever else they stand in the text.
+    """
+    parts: list[tuple[str, str | None]] = []
+    # No entity crosses a line; only lines with a hint are searched.
+    for line in re.findall(r"[^\n]*\n?", text):
+        done = 0
+        for match in _ENTITY.finditer(line) if _HINT.search(line) else ():
+            parts += (line[done:match.start()], None), (match[0], match.lastgroup)
+            done = match.end()
+        parts.append((line[done:], None))
+    known = {word for part, kind in parts if kind == "name" for word in _NAME_WORD.findall(part)
+             if len(word) > 1 and word.lower() not in OPENERS}
+    for part, kind in parts:
+        if kind or not known:
+            yield part, kind
+            continue
+        done = 0
+        for match in _NAME_WORD.finditer(part):
+            if match[0] in known:
+                yield part[done:match.start()], None
+                yield match[0], "name"
+                done = match.end()
+        yield part[done:], None
+
+
 def permuted(digits: list[int], bases: list[int], key: bytes, rounds: int = 6) -> list[int]:
     """A keyed permutation of all numbers with these bases, one digit for each base."""
     half = len(digits) // 2
@@ -142,12 +176,8 @@ def surrogate(entity: str, kind: str, key: bytes) -> str:
     if kind == "iban":
         return _replaced(entity, every[2:], key)
     if kind == "name":
-        title, _, names = entity.partition(" ")
-        start, at = len(title) + 1, []
-        for word in names.split(" "):
-            at += every[start:start + len(word) - 1]
-            start += len(word) + 1
-        return _replaced(entity, at, key)
+        return _NAME_WORD.sub(lambda word: _replaced(
+            word[0], list(range(max(1, len(word[0]) - 1))), key), entity)
     return _replaced(entity, every, key)
 
 
@@ -165,17 +195,10 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
         for batch in batches:
             texts, kinds = [], []
             for text in batch["text"].to_pylist():
-                found: list[str] = []
-
-                def other(match: re.Match) -> str:
-                    found.append(match.lastgroup)
-                    return surrogate(match[0], match.lastgroup, secret)
-
-                # No entity crosses a line; only lines with a hint are searched.
-                texts.append("\n".join(
-                    _ENTITY.sub(other, line) if _HINT.search(line) else line
-                    for line in text.split("\n")) if text else text)
-                kinds.append(found)
+                parts = list(entities(text)) if text else []
+                texts.append("".join(surrogate(part, kind, secret) if kind else part
+                                     for part, kind in parts) if text else text)
+                kinds.append([kind for _, kind in parts if kind])
             yield pa.record_batch([
                 batch["doc_id"], pa.array([len(k) for k in kinds], pa.int64()),
                 pa.array(kinds, pa.list_(pa.string())), pa.array(texts, pa.string())],
