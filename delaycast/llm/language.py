@@ -36,8 +36,8 @@ def _letters() -> np.ndarray:
     return table
 
 
-def _profiles(texts: Texts, letters: np.ndarray, top: int) -> tuple[np.ndarray, ...]:
-    """The ``top`` grams of 1 to 3 letters of each text: text, gram, rank and count.
+def _grams(texts: Texts, letters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All grams of 1 to 3 letters of each text: text, gram and count.
 
     Each run of other characters is one boundary, which grams may include but not consist of.
     """
@@ -74,9 +74,15 @@ def _profiles(texts: Texts, letters: np.ndarray, top: int) -> tuple[np.ndarray,
     packed = packed[first]
     owner = (packed >> np.uint64(44)).astype(np.int64)
     name = (packed & np.uint64((1 << 44) - 1)).astype(np.int64)
+    return owner, name, count
+
+
+def _profiles(texts: Texts, letters: np.ndarray, top: int) -> tuple[np.ndarray, ...]:
+    """The ``top`` most frequent grams of each text: text, gram, rank and count."""
+    owner, name, count = _grams(texts, letters)
     order = np.lexsort((name, -count, owner))
     owner, name, count = owner[order], name[order], count[order]
-    rank = np.arange(len(owner)) - np.searchsorted(owner, np.arange(len(starts)))[owner]
+    rank = np.arange(len(owner)) - np.searchsorted(owner, np.arange(len(texts.starts)))[owner]
     best = rank < top
     return owner[best], name[best], rank[best], count[best]
 
@@ -84,7 +90,7 @@ def _profiles(texts: Texts, letters: np.ndarray, top: int) -> tuple[np.ndarray,
 def language_profiles(labelled: DataFrame, top: int = 300) -> dict[str, np.ndarray]:
     """The most frequent grams of each language in ``labelled`` (text, lang), in order.
 
-    All rows count. A task sums its texts by language before the shuffle, and one list of ``top``
+    All grams of all rows count. A task sums its texts by language before the shuffle, and one list of ``top``
     grams for each language comes back, the driver's only share.
     """
     letters = _letters()
@@ -93,13 +99,14 @@ def language_profiles(labelled: DataFrame, top: int = 300) -> dict[str, np.ndarr
         for texts in pieces(batches):
             names, lang = np.unique(np.array(texts.rows.column("lang").to_pylist(), object),
                                     return_inverse=True)
-            owner, gram, _, n = _profiles(texts, letters, top)
-            key = np.stack([lang[owner], gram])
-            pairs, where = np.unique(key, axis=1, return_inverse=True)
-            yield pa.record_batch([
-                pa.array(names[pairs[0]].tolist(), pa.string()), pa.array(pairs[1]),
-                pa.array(np.bincount(where.ravel(), n, pairs.shape[1]).astype(np.int64))],
-                ["lang", "gram", "n"])
+            owner, gram, n = _grams(texts, letters)
+            for i, name in enumerate(names):
+                mine = lang[owner] == i
+                distinct, where = np.unique(gram[mine], return_inverse=True)
+                yield pa.record_batch([
+                    pa.array([name] * len(distinct), pa.string()), pa.array(distinct),
+                    pa.array(np.bincount(where, n[mine], len(distinct)).astype(np.int64))],
+                    ["lang", "gram", "n"])
 
     totals = with_text(labelled.filter("lang IS NOT NULL")).select("lang", "text").mapInArrow(
         count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(
