@@ -7,12 +7,13 @@ operator's full result. The operators' own modules describe methods, columns and
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import (decontaminate, jaccard_join, language, mixing, surrogates, token_counts,
-                           toxicity, transducer)
+from delaycast.llm import (decontaminate, filter_audit, jaccard_join, language, manifest, mixing,
+                           secret_scan, surrogates, token_counts, toxicity, transducer)
 from delaycast.llm.exact_dedup import EXACT_COPIES_SQL as EXACT_COPIES_SQL
 from delaycast.llm.exact_dedup import exact_groups
 from delaycast.llm.substring_dedup import without_earlier_bytes, without_repeated_passages
@@ -93,3 +94,44 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = token_counts.token_counts(table(spark, folder, "documents"), transducer.load(path))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in the Merkle tree of the corpus, tried on altered texts.
+
+    For a fifth of the documents, chosen by id, the check starts from a copy whose capitals A-Z
+    were made small: ``verified`` tells whether the tree still accepts the document.
+    """
+    documents = table(spark, folder, "documents")
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    capitals = string.ascii_uppercase
+    altered = manifest.leaf_digest(F.translate("text", capitals, capitals.lower()))
+    proved = manifest.with_proofs(documents.select(
+        "doc_id", "source", manifest.leaf_digest().alias("leaf"),
+        F.when(chosen, altered).alias("altered")))
+    checked = manifest.folded(F.col("path"), F.coalesce("altered", "leaf"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+        checked.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters, by source."""
+    return filter_audit.filter_interactions(table(spark, folder, "documents"),
+                                            table(spark, folder, "labels"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of credentials in each document, also of encoded ones."""
+    found = secret_scan.secrets(table(spark, folder, "documents"))
+    plain = F.filter("found", lambda s: s["layer"] == 0)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secret_scan.KINDS), F.sha2(joined(plain), 256).alias("base_sha256"),
+                        joined(F.col("found")).alias("spans"))
