@@ -31,11 +31,18 @@ FROM hashed WINDOW same AS (PARTITION BY text_sha256)
 """
 
 
+#: Blocks that agree in this many first bytes are named by one task.
+_RANGE_BYTES = 32
+
+
 def _named(df: DataFrame, place: list[str], content: list[str]) -> DataFrame:
     """Replace ``content`` by an integer ``name``; rows whose content is unique at its place go."""
     keys = [*place, *content]
+    # Ranges are cut by the first bytes: Spark samples their keys to the driver.
+    start = [F.substring(c, 1, _RANGE_BYTES) for c in content]
     names = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-             .orderBy(*keys).withColumn("name", F.monotonically_increasing_id()))
+             .repartitionByRange(*place, *start).sortWithinPartitions(*keys)
+             .withColumn("name", F.monotonically_increasing_id()))
     return df.join(stored(names, "block-names"), keys).drop(*content)
 
 
@@ -104,6 +111,7 @@ def _groups(rows: DataFrame, names: DataFrame) -> DataFrame:
         F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"),
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_sha256"))
         .alias("first"))
+    shared = stored(shared, "copy-groups")
     # Unique texts have no name; a join would send them all to the partition of the missing key.
     alone = found.filter("name IS NULL").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
@@ -120,17 +128,20 @@ def _groups(rows: DataFrame, names: DataFrame) -> DataFrame:
 def drop_exact_copies(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``groups`` keeps, with all their columns.
 
-    Only the rows that go, or that repeat both id and text, take part in the join as its small
-    side; of the latter one stays.
+    The rows that go are listed first, so a short list reaches the documents as a broadcast and no
+    text is moved. Of rows that repeat both id and text one stays.
     """
-    key = ["_id", "_text"]
-    seen = groups.groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).agg(
+    seen = groups.groupBy(F.col("doc_id").alias("_id"), F.xxhash64("text_sha256").alias("_text")).agg(
         F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_n"))
     marked = stored(seen.filter("NOT _kept OR _n > 1").drop("_n"), "exact-copies")
     text = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_RUN, " ")
-    keyed = documents.withColumns({"_own_id": F.col("doc_id"), "_hash": F.sha2(text, 256)})
-    same = keyed["_own_id"].eqNullSafe(marked["_id"]) & (keyed["_hash"] == marked["_text"])
-    joined = keyed.join(marked, same, "left")
-    rows = joined.filter("_kept IS NULL").unionByName(
-        joined.filter("_kept").dropDuplicates(key))
+    keyed = documents.withColumns({"_own_id": F.col("doc_id"), "_own_text": F.xxhash64(F.sha2(text, 256))})
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        return keyed.join(rows, keyed["_own_id"].eqNullSafe(rows["_id"]) & (
+            keyed["_own_text"] == rows["_text"]), how)
+
+    rows, repeated = joined(marked, "left_anti"), marked.filter("_kept")
+    if not repeated.isEmpty():
+        rows = rows.unionByName(joined(repeated, "left_semi").dropDuplicates(["_own_id", "_own_text"]))
     return rows.select(*[F.col(f"`{c}`") for c in documents.columns])

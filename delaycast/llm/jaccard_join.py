@@ -246,8 +246,9 @@ def _block_links(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _with_components(rows: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
-    found = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    first = found.groupBy("root").agg(F.min("least").alias("first"))
+    found = stored(classes.join(roots, "node", "left").withColumn(
+        "root", F.coalesce("root", "node")), "set-roots")
+    first = stored(found.groupBy("root").agg(F.min("least").alias("first")), "first-texts")
     named = stored(found.join(first, "root").select(*SET, "first"), "set-components")
     out = ["doc_id", "n_shingles", "component_id", "kept", "row_key"]
     empty = rows.filter("n_shingles = 0").withColumns(

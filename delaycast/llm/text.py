@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.llm.tables import stored
+
 #: ASCII white space: the characters that separate words.
 SPACES = b" \t\n\v\f\r"
 #: The same set as a regular expression for Spark SQL.
@@ -57,8 +59,12 @@ def row_key() -> Column:
 
 
 def without_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``documents``, all columns unchanged, whose ``row_key`` is not in ``keys``."""
-    gone = keys.select(F.col("row_key").alias("_gone")).distinct()
+    """The rows of ``documents``, all columns unchanged, whose ``row_key`` is not in ``keys``.
+
+    The keys are stored first: Spark then knows their size and broadcasts a short list at once,
+    instead of moving all texts before it finds out.
+    """
+    gone = stored(keys.select(F.col("row_key").alias("_gone")).distinct(), "rows-to-drop")
     return documents.join(gone, row_key() == F.col("_gone"), "left_anti")
 
 
