@@ -23,6 +23,8 @@ UNKNOWN = "und"
 _LETTERS = 1 << 16
 #: Texts are of one length class if the number of their grams has the same power of two.
 _LENGTHS = 64
+#: Text bytes looked at together. Their grams take some 200 times as much memory.
+_PIECE_BYTES = 1 << 19
 
 
 def _letters() -> np.ndarray:
@@ -46,9 +48,11 @@ def _grams(texts: Texts, letters: np.ndarray) -> tuple[np.ndarray, ...]:
     heads = np.cumsum((texts.data & 0xC0) != 0x80)
     starts = np.concatenate([[0], heads])[texts.starts]
     # Letters beyond the basic plane share one number, so that their texts are not without letters.
-    code = np.where(chars < _LETTERS, letters[np.minimum(chars, _LETTERS - 1)],
-                    np.where(chars < 0x1F000, 0xFFFF, np.where(chars < 0x20000, 0, 0xFFFF)))
-    code = code.astype(np.uint64)
+    code = letters[np.minimum(chars, _LETTERS - 1)].astype(np.uint64)
+    beyond = chars >= _LETTERS
+    if beyond.any():
+        distinct, where = np.unique(chars[beyond], return_inverse=True)
+        code[beyond] = np.array([0xFFFF * chr(c).isalpha() for c in distinct], np.uint64)[where]
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     keep = np.ones(len(code), bool)
     keep[1:] = (code[1:] > 0) | (code[:-1] > 0) | (text[1:] != text[:-1])
@@ -96,7 +100,7 @@ def language_profiles(labelled: DataFrame, top: int = 300) -> dict[str, np.ndarr
     letters = _letters()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in pieces(batches):
+        for texts in pieces(batches, _PIECE_BYTES):
             names, lang = np.unique(np.array(texts.rows.column("lang").to_pylist(), object),
                                     return_inverse=True)
             owner, gram, n = _grams(texts, letters)
@@ -157,7 +161,7 @@ def identified(documents: DataFrame, profiles: dict[str, np.ndarray], top: int =
     judge, names = _judge(profiles, top), np.array([*sorted(profiles), UNKNOWN], object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in pieces(batches):
+        for texts in pieces(batches, _PIECE_BYTES):
             best, score, judged, _ = judge(texts)
             yield pa.record_batch({
                 "doc_id": texts.rows.column("doc_id"), "score": pa.array(score),
@@ -184,7 +188,7 @@ def score_limits(labelled: DataFrame, profiles: dict[str, np.ndarray], top: int
             text = batch.column("text")
             for end in (8, 16, 32, 64, 128, 256, 512, 1024, None):
                 cut = pa.record_batch({"text": text if end is None else pc.utf8_slice_codeunits(text, 0, end)})
-                for texts in pieces([cut]):
+                for texts in pieces([cut], _PIECE_BYTES):
                     best, scores, judged, length = judge(texts)
                     yield pa.record_batch([pa.array(c[judged]) for c in (best, length, scores)],
                                           ["language", "length", "score"])
@@ -215,7 +219,7 @@ def in_known_languages(documents: DataFrame, profiles: dict[str, np.ndarray],
     limits = np.broadcast_to(least_score, (max(1, len(profiles)), _LENGTHS))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in pieces(batches):
+        for texts in pieces(batches, _PIECE_BYTES):
             best, score, judged, length = judge(texts)
             yield texts.rows.filter(pa.array(judged & (score >= limits[best, length])))
 
