@@ -38,6 +38,10 @@ OPENERS = ("a an and as at but by each every for from he her here his how i if i
 LEAKS = "doc_id bigint, item_id bigint, share double, same_values boolean, row_key bigint"
 
 
+#: Text bytes looked at together. Their words and windows take some 100 times as much memory.
+_PIECE_BYTES = 1 << 19
+
+
 class Template(NamedTuple):
     """Template words of a piece, the hashes of the words themselves, and each text's first word.
 
@@ -208,7 +212,7 @@ def _leaks(items: Items, window: int, share: float):
     lengths = sorted({min(window, len(codes)) for codes, *_ in items.templates})
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in pieces(batches):
+        for texts in pieces(batches, _PIECE_BYTES):
             t = template(texts)
             ids, keys = (texts.rows.column(c).to_pylist() for c in ("doc_id", "row_key"))
             owner, found = owners(t.starts), []

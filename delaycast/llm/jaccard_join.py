@@ -111,7 +111,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_copies(documents: DataFrame, k: int = 5, percent: int = 75,
-                bucket_bytes: int = 32 << 20, large_group: int = 64, block: int = 512) -> DataFrame:
+                bucket_bytes: int = 16 << 20, large_group: int = 64, block: int = 512) -> DataFrame:
     """Components of texts linked by a Jaccard similarity of at least ``percent`` / 100.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case; a text with fewer
