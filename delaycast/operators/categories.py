@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators.numbering import ordered_ids
 from delaycast.schemas import CATEGORY_FEATURES
+from delaycast.sources import versions
 from delaycast.sources.lines import SCAN_FLIGHTS_SQL
 
 
@@ -59,30 +60,19 @@ def category_dictionaries(flights: DataFrame) -> DataFrame:
                        start=0, groups=("feature",)).select("feature", "key", "integer_value")
 
 
-def save_dictionaries(dictionaries: DataFrame, folder: str) -> dict[str, str]:
-    """Write one table per feature (``key``, ``integer_value``) under a new ``folder``.
+def save_dictionaries(dictionaries: DataFrame, folder: str) -> None:
+    """Make these the dictionaries of ``folder``, one table per feature (``key``, ``integer_value``).
 
-    Existing output is never replaced in place: each build writes its own folder, and the
-    fitted pipeline carries the dictionaries it was trained with.
+    The three tables take effect together; readers never see codes of different builds.
     """
-    paths = {}
-    for feature in CATEGORY_FEATURES:
-        path = f"{folder.rstrip('/')}/{feature}"
-        (dictionaries.filter(F.col("feature") == feature).select("key", "integer_value")
-         .write.mode("errorifexists").parquet(path))
-        paths[feature] = path
-    return paths
+    versions.replace(dictionaries.select("feature", "key", "integer_value").repartition("feature"), folder,
+                     partition_by=("feature",))
 
 
 def load_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """Read the three dictionary tables back into one (feature, key, integer_value) table."""
-    parts = [spark.read.parquet(f"{folder.rstrip('/')}/{feature}")
-             .select(F.lit(feature).alias("feature"), "key", "integer_value")
-             for feature in CATEGORY_FEATURES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return versions.read(spark, folder, "feature STRING, key STRING, integer_value BIGINT").select(
+        "feature", "key", "integer_value")
 
 
 def dictionary_labels(dictionaries: DataFrame) -> dict[str, list[str]]:

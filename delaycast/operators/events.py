@@ -4,8 +4,8 @@ An event line is 20 unquoted comma-separated fields: ``row_id``, the channel (``
 hold-out rows, ``0`` user submissions) and the 18 enriched flight fields. Submissions leave the
 fields a user does not provide empty and carry departure delay ``-1``.
 
-Row ids are per channel and gap-free. Submission ids continue from the highest id already issued,
-which is stored in a small state table so a second load (or a restart) never reuses an id.
+Row ids are per channel and gap-free. Submission ids continue from the highest id already issued
+(see ``plans.submission_intake``).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators.numbering import consecutive_ids
 from delaycast.schemas import FLIGHT_FIELDS, SUBMISSION_FIELDS
+from delaycast.sources import versions
 from delaycast.sources.submissions import VALIDATE_SUBMISSIONS_SQL
 
 REPLAYED = "1"
@@ -40,29 +41,6 @@ def number_submissions(accepted: DataFrame, last_id: int | Column = 0,
     return consecutive_ids(accepted, key=key, name="row_id", start=start)
 
 
-def read_last_id(spark: SparkSession, state_path: str) -> int:
-    """Highest id issued by earlier loads, 0 when no load has run yet.
-
-    The state table holds one small row per load; only its maximum comes back to the driver.
-    """
-    try:
-        state = spark.read.schema("last_id BIGINT, loaded_at TIMESTAMP").parquet(state_path)
-        value = state.agg(F.max("last_id")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return 0
-        raise
-    return int(value or 0)
-
-
-def record_last_id(numbered: DataFrame, state_path: str, previous: int = 0) -> None:
-    """Append the highest id of this load to the state table."""
-    (numbered.agg(F.greatest(F.coalesce(F.max("row_id"), F.lit(previous)),
-                             F.lit(previous)).cast("bigint").alias("last_id"))
-     .withColumn("loaded_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(state_path))
-
-
 def submission_event_line(row_id: Column | str = "row_id") -> Column:
     """The channel-0 event line of an accepted submission, values exactly as submitted."""
     rid = F.col(row_id) if isinstance(row_id, str) else row_id
@@ -121,7 +99,7 @@ def holdout_lines(holdout: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the ``line`` column as text files into a new folder (an earlier export is kept).
+    """Make the ``line`` column the content of the text export at ``path``, in place of an earlier one.
 
     Output is parallel by default; ``single_file`` funnels it through one task and is meant for
     small exports only.
@@ -129,7 +107,7 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
     out = lines.select("line")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("errorifexists").text(path)
+    versions.replace(out, path, "text")
 
 
 def replay_holdout(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.operators import categories
-from delaycast.plans import features, model, model_names, training
+from delaycast.plans import features, model, training
 from delaycast.session import join_path, run_folder
 from delaycast.sources import lines
 from delaycast.sources.tables import read_table
@@ -18,14 +18,15 @@ _BACKFILLED = ("topic_partition INT, msg_offset BIGINT, row_id BIGINT, streamed
 
 
 def backfill_missed_predictions(spark: SparkSession, folder: str,
-                                out_folder: str | None = None) -> DataFrame:
+                                out_folder: str | None = None,
+                                registry: str | None = None) -> DataFrame:
     """Score readable messages without a row in ``scoring_log`` and return the new predictions.
 
+    The model is the one published last, by whichever process (see ``training.current_model``).
     They are appended to one table under ``out_folder``. It holds the predictions and is the log of
     the messages scored, so both appear together, and a second run into that folder adds nothing.
     """
-    run = training.trained_run(spark, folder)
-    model_path = model_names.current_model(spark, run.models_path)
+    model_path, dictionaries_path = training.current_model(spark, folder, registry)
     path = join_path(out_folder or run_folder(spark, "backfill"), "predictions")
     spark.createDataFrame([], _BACKFILLED).write.mode("append").parquet(path)
     earlier = spark.read.schema(_BACKFILLED).parquet(path)
@@ -34,7 +35,7 @@ def backfill_missed_predictions(spark: SparkSession, folder: str,
     lost = read_table(spark, folder, "flight_topic").join(done, MESSAGE, "left_anti")
     checked = topic.with_dictionary_check(
         lines.decode_events(lost, keep=("value",)),
-        categories.load_dictionaries(spark, run.dictionaries_path)).filter("accepted AND NOT unseen")
+        categories.load_dictionaries(spark, dictionaries_path)).filter("accepted AND NOT unseen")
     scored = model.load_model(model_path).transform(
         checked.withColumn("actual", features.delay_label()))
     scored.select(*MESSAGE, "row_id", "streamed", "actual", "prediction", "value",

@@ -64,29 +64,9 @@ def category_dictionaries(spark: SparkSession, folder: str,
 
 # ---- events -----------------------------------------------------------------------------------
 
-def number_submissions(spark: SparkSession, folder: str,
-                       state_folder: str | None = None) -> DataFrame:
-    """Number accepted submissions after the stored last id and store the new last id."""
-    state = join_path(_out(spark, state_folder, "submission-ids"), "last_id")
-    last = events.read_last_id(spark, state)
-    numbered = events.number_submissions(table_jobs.accepted_submissions(spark, folder), last)
-    numbered = checkpoint(numbered.select("request_id", "row_id"))
-    events.record_last_id(numbered, state, last)
-    return numbered
-
-
-def submit_flights(spark: SparkSession, folder: str, state_folder: str | None = None,
-                   publish_options: dict[str, str] | None = None) -> DataFrame:
-    """The submission endpoint: judge, number, store rejects, publish, record the last id."""
-    state = _out(spark, state_folder, "submissions")
-    options = publish_options or {"path": join_path(state, "topic")}
-    fmt = "kafka" if publish_options and "topic" in publish_options else "text"
-    return table_jobs.submit_and_publish(spark, folder, state, options, fmt)
-
-
 def holdout_export(spark: SparkSession, folder: str, out_folder: str | None = None,
                    single_file: bool = False) -> DataFrame:
-    """Write the hold-out lines as text to a new folder and return them."""
+    """Write the hold-out lines as text, in place of the previous export, and return them."""
     lines_df = checkpoint(table_jobs.holdout_export(spark, folder))
     events.write_lines(lines_df, _out(spark, out_folder, "holdout"), single_file)
     return lines_df
@@ -238,14 +218,16 @@ def stored_flights(predictions: DataFrame) -> DataFrame:
     return model.with_label(typed)
 
 
-def periodic_retrain(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+def periodic_retrain(spark: SparkSession, folder: str, out_folder: str | None = None,
+                     registry: str | None = None) -> DataFrame:
     """One retraining run: the original training rows plus the stored replayed flights.
 
     Fits a new tree with the production settings, scores it and the current model on the same
     hold-out, writes the new version and a report under ``out_folder`` and, unless it is worse,
-    publishes it under the model's name. The scoring stream loads the model of that name when it
-    (re)starts; a scheduler runs this job periodically.
+    publishes it in ``registry`` (by default that of the input ``folder``). Streams and backfills find
+    it there, in this process or another; a scheduler runs this job periodically.
     """
+    registry = registry or model_names.registry_of(spark, folder)
     run = training.trained_run(spark, folder)
     out = _out(spark, out_folder, "retrain")
     joined = spark.read.parquet(run.joined_path)
@@ -260,7 +242,7 @@ def periodic_retrain(spark: SparkSession, folder: str, out_folder: str | None =
     # Replayed flights come from the hold-out: those on its side of the split stay out.
     incoming = features.train_test_split(incoming).filter("is_training")
     rows = joined.filter("is_training").select(*columns).unionByName(incoming.select(*columns))
-    current_path = model_names.current_model(spark, run.models_path)
+    current_path = training.current_model(spark, folder, registry).model_path
     current = model.load_model(current_path)
     refit = model.fit_tree(rows, labels)
     new_path = join_path(out, "model")
@@ -270,7 +252,7 @@ def periodic_retrain(spark: SparkSession, folder: str, out_folder: str | None =
     keep_new = (new_summary["test_error"] is not None
                 and (current_error is None or new_summary["test_error"] <= current_error))
     if keep_new:
-        model_names.publish_model(spark, run.models_path, new_path)
+        model_names.publish_model(spark, registry, new_path, run.dictionaries_path)
     report = spark.createDataFrame(
         [(new_path, rows.count(), new_summary["rows"], current_error, new_summary["test_error"],
           new_path if keep_new else current_path)],

@@ -206,23 +206,6 @@ def merge_channels(spark: SparkSession, folder: str) -> DataFrame:
     return events.merge_channels(replay_holdout(spark, folder), submit_flights(spark, folder))
 
 
-def submit_and_publish(spark: SparkSession, folder: str, state_folder: str,
-                       publish_options: dict[str, str], fmt: str = "kafka") -> DataFrame:
-    """The submission endpoint as a job: judge, number from the stored last id, store rejects,
-    publish accepted lines and record the new last id. Returns the published rows."""
-    judged = validate_submissions(spark, folder)
-    judged.filter(~F.col("accepted")).select("request_id", "error").write.mode("append").parquet(
-        join_path(state_folder, "rejected"))
-    last = events.read_last_id(spark, join_path(state_folder, "last_id"))
-    published = events.submit_flights(submissions.accepted_submissions(judged), last)
-    published = checkpoint(published)
-    # Reserve the ids before publishing: a failure in between leaves a gap, never a reused id.
-    events.record_last_id(published, join_path(state_folder, "last_id"), last)
-    events.publish_events(published.withColumn("streamed", F.lit(events.SUBMITTED)),
-                          publish_options, fmt)
-    return published
-
-
 # ---- topic checks -----------------------------------------------------------------------------
 
 def topic_redeliveries(spark: SparkSession, folder: str) -> DataFrame:

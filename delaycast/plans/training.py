@@ -14,6 +14,7 @@ the fit, the evaluation and the export start from stored rows instead of re-pars
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -38,11 +39,6 @@ class TrainingRun:
     def model_path(self) -> str:
         return join_path(self.folder, "model")
 
-    @property
-    def models_path(self) -> str:
-        """Which model is current (see ``plans.model_names``)."""
-        return join_path(self.folder, "model-names")
-
     @property
     def dictionaries_path(self) -> str:
         return join_path(self.folder, "dictionaries")
@@ -93,28 +89,33 @@ def dictionary_labels(spark: SparkSession, run: TrainingRun) -> dict[str, list[s
 
 
 def train_delay_model(spark: SparkSession, folder: str, out_folder: str | None = None,
-                      settings: model.TreeSettings = model.TreeSettings()) -> DataFrame:
+                      settings: model.TreeSettings = model.TreeSettings(),
+                      registry: str | None = None) -> DataFrame:
     """Run the whole training job and return its one-row report.
 
     Columns: training_rows, holdout_rows, holdout_delayed, holdout_caught (delays predicted as
-    such) and test_error (NULL when the hold-out is empty). Outputs are written under ``out_folder`` (see :class:`TrainingRun`).
+    such) and test_error (NULL when the hold-out is empty). Every run writes to a folder of its own under
+    ``out_folder`` (see :class:`TrainingRun`) and then publishes model and dictionaries in ``registry``,
+    by default that of the input ``folder``: a second run takes effect, a failed one changes nothing.
     """
-    run = TrainingRun(out_folder or run_folder(spark, "training"))
-    fitted = _train(spark, folder, run, settings)
+    run = TrainingRun(join_path(out_folder, f"run-{uuid.uuid4().hex[:12]}") if out_folder
+                      else run_folder(spark, "training"))
+    fitted = _train(spark, folder, run, settings, registry)
     _TRAINED[(folder, settings)] = run
     return _report(spark, run, fitted)
 
 
 def _train(spark: SparkSession, folder: str, run: TrainingRun,
-           settings: model.TreeSettings) -> PipelineModel:
+           settings: model.TreeSettings, registry: str | None = None) -> PipelineModel:
     joined = prepare_training_data(spark, folder, run)
     training = joined.filter("is_training")
     if training.isEmpty():
         raise ValueError(f"no joined flights on the training side in {folder}")
     fitted = model.fit_tree(training, dictionary_labels(spark, run), settings)
     model.save_model(fitted, run.model_path)
-    model_names.publish_model(spark, run.models_path, run.model_path)
     events.write_lines(events.holdout_lines(joined.filter(~F.col("is_training"))), run.holdout_path)
+    model_names.publish_model(spark, registry or model_names.registry_of(spark, folder), run.model_path,
+                              run.dictionaries_path)
     return fitted
 
 
@@ -148,6 +149,19 @@ def trained_run(spark: SparkSession, folder: str,
     return _TRAINED[key]
 
 
+def current_model(spark: SparkSession, folder: str, registry: str | None = None) -> model_names.Published:
+    """The model to use for the tables of ``folder``, whichever process trained it.
+
+    If there is none yet, one is trained and published.
+    """
+    registry = registry or model_names.registry_of(spark, folder)
+    try:
+        return model_names.current_model(spark, registry)
+    except LookupError:
+        _train(spark, folder, TrainingRun(run_folder(spark, "training")), model.TreeSettings(), registry)
+        return model_names.current_model(spark, registry)
+
+
 def batch_score_flights(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Score the hold-out rows with the saved model and append them to a batch predictions table.
 

@@ -6,8 +6,8 @@ holds no comma, carriage return or line feed (event lines are unquoted, so such
 every later field). Values are kept exactly as decoded: no trimming, case folding or range checks.
 Everything else is rejected with the first error found.
 
-The body is parsed once into a ``VARIANT`` and inspected with built-in variant functions, so the
-check runs in the JVM on batch and streaming input alike.
+Of the body only the nine fields are read, each as a ``VARIANT`` whose type is then checked; others are
+skipped, repeated or not. The check runs in the JVM on batch and streaming input alike.
 """
 
 from __future__ import annotations
@@ -42,31 +42,36 @@ def media_type(content_type: Column) -> Column:
     return F.lower(F.trim(F.substring_index(content_type, ";", 1), F.lit(UNICODE_WHITESPACE)))
 
 
+#: Only strict JSON is read; what does not fit is kept as text beside the parsed fields.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BODY = "STRUCT<" + ", ".join(f"{name}: VARIANT" for name in SUBMISSION_FIELDS) + ">"
+
+
 def validate_submissions(requests: DataFrame, key: str = "request_id",
                          keep: tuple[str, ...] = ()) -> DataFrame:
     """Judge each request; one output row per input row.
 
     Output: ``key``, ``accepted``, ``error`` and the nine submission fields (NULL when rejected).
     """
-    parsed = requests.select(
-        key, *keep, F.col("content_type"),
-        F.expr("try_parse_json(body)").alias("_doc"),
-        # The parser stops after the first value. Only a single one still parses both as the
-        # element of an array and as a member of an object.
-        (F.expr("try_parse_json('[' || body || ']')").isNotNull()
-         & F.expr("""try_parse_json('{"body":' || body || '}')""").isNotNull()).alias("_single"),
-    )
-    doc = F.col("_doc")
+    # The body as a member of an object is one value and nothing after it, unless it closes that object
+    # itself; as the element of an array it is one element. Only a single object passes as both.
+    member = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")),
+                         f"body {_BODY}, _corrupt STRING", _JSON_OPTIONS)
+    element = F.from_json(F.concat(F.lit('{"body":['), "body", F.lit("]}")),
+                          "body ARRAY<STRUCT<_none: STRING>>, _corrupt STRING", _JSON_OPTIONS)
+    parsed = requests.select(key, *keep, "content_type", member.alias("_member"), element.alias("_element"))
+    whole = (F.col("_member._corrupt").isNull() & F.col("_member.body").isNotNull()
+             & F.col("_element._corrupt").isNull() & (F.size("_element.body") == 1))
     checks: list[tuple[Column, str]] = [
         (~media_type(F.col("content_type")).isin(*JSON_MEDIA_TYPES), ERROR_CONTENT_TYPE),
-        (doc.isNull() | ~F.col("_single")
-         | ~F.expr("schema_of_variant(_doc)").startswith("OBJECT"), ERROR_NOT_OBJECT),
+        (~F.coalesce(whole, F.lit(False)), ERROR_NOT_OBJECT),
     ]
     values = {}
     for name in SUBMISSION_FIELDS:
-        node = F.expr(f"try_variant_get(_doc, '$.{name}', 'variant')")
-        kind = F.expr(f"schema_of_variant(try_variant_get(_doc, '$.{name}', 'variant'))")
-        value = F.expr(f"try_variant_get(_doc, '$.{name}', 'string')")
+        node = F.col(f"_member.body.{name}")
+        kind = F.schema_of_variant(node)
+        value = F.try_variant_get(node, "$", "string")
         checks.append((node.isNull() | (kind == "VOID"), error_missing(name)))
         checks.append((kind != "STRING", error_not_string(name)))
         checks.append((value.rlike(FORBIDDEN_VALUE_PATTERN), error_separator(name)))

@@ -1,10 +1,9 @@
 """The prediction service: scoring the live ``flights`` topic.
 
-``start_prediction_service`` is what a deployment runs: it reads the topic from Kafka, loads the
-saved pipeline and dictionaries once, and starts the scoring and reject queries on a 3-second
-micro-batch trigger. Empty micro-batches are skipped by Spark (a stateless query runs no batch
-without new data). The queries keep running until stopped; restarting them with the same
-``out_folder`` resumes from their checkpoints.
+``start_prediction_service`` is what a deployment runs: it reads the topic from Kafka and scores it
+with the model published last, on a 3-second micro-batch trigger. Empty micro-batches are skipped by
+Spark (a stateless query runs no batch without new data). The query keeps running until stopped;
+restarting it with the same ``out_folder`` resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -17,16 +16,16 @@ from delaycast.session import join_path
 from delaycast.streaming import runner, topic
 
 
-def start_prediction_service(spark: SparkSession, bootstrap_servers: str, models_path: str,
-                             dictionaries_path: str, out_folder: str, topic_name: str = "flights",
-                             trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start scoring the topic with the model published last in the registry ``models_path``.
+def start_prediction_service(spark: SparkSession, bootstrap_servers: str, registry: str,
+                             out_folder: str, topic_name: str = "flights",
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Start scoring the topic with the models published in ``registry``; newer ones are taken over.
 
-    Predictions and rejects go to folders under ``out_folder``.
+    Predictions and rejects go to tables under ``out_folder`` (see ``sources.versions``).
     """
     messages = topic.kafka_messages(spark, bootstrap_servers, topic_name)
     outputs = topic.ScoringOutputs(join_path(out_folder, "predictions"),
                                    join_path(out_folder, "rejects"),
                                    join_path(out_folder, "_checkpoints"))
-    return topic.start_scoring(spark, messages, current_model(spark, models_path),
-                               dictionaries_path, outputs, trigger or runner.SERVICE_TRIGGER)
+    return topic.start_scoring(messages, lambda: current_model(spark, registry), outputs,
+                               trigger or runner.SERVICE_TRIGGER)

@@ -5,14 +5,16 @@ In production the source is Kafka (:func:`kafka_messages`); a folder of Parquet
 read the same way with a declared schema. Decoding is the batch decoder applied per micro-batch,
 so stream and batch agree row for row.
 
-The scoring job loads the saved pipeline once at start, scores every readable message whose codes
-are in the dictionaries, appends prediction records to the predictions folder, and sends every
-other message with its reason to a separate rejects folder. Scoring and rejects are two queries
-over the same source with their own checkpoints, so a bad message never holds back scoring.
+The scoring job scores every readable message whose codes are in the dictionaries, appends prediction
+records to the predictions table, and sends every other message with its reason to a separate table
+of rejects. Each micro-batch is read and decoded once for both. They list the batches that they have
+(see ``sources.versions``), so a batch that Spark repeats after a stop adds no rows. The model is loaded
+when the stream starts, and again only when a newer one has been published.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -23,9 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from delaycast.functions.text import clean, split_fields
 from delaycast.operators import categories
 from delaycast.plans.features import DELAY_THRESHOLD
+from delaycast.plans.model_names import Published
 from delaycast.schemas import CATEGORY_FEATURES, EVENT_COLUMNS
 from delaycast.session import join_path
-from delaycast.sources import lines
+from delaycast.sources import lines, versions
 from delaycast.streaming import runner
 
 DICTIONARY_BROADCAST_ROWS = 1_000_000
@@ -125,24 +128,33 @@ def scored_predictions(checked: DataFrame, fitted: PipelineModel,
     return scored.select(*event_text_columns(F.col("value")), "actual", "prediction")
 
 
-def rejected_messages(checked: DataFrame) -> DataFrame:
+def rejected_messages(checked: DataFrame,
+                      keys: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
     """Messages that cannot be scored, with the reason."""
     bad = checked.filter(~F.col("accepted") | F.col("unseen"))
     reason = F.coalesce(F.col("reject_reason"),
                         F.lit("carrier, origin or destination not in the dictionaries"))
-    return bad.select("topic_partition", "msg_offset", "value", F.col("unseen"),
+    return bad.select(*keys, "value", F.col("unseen"),
                       reason.alias("reject_reason"))
 
 
-def start_scoring(spark: SparkSession, messages: DataFrame, model_path: str, dictionaries_path: str,
-                  outputs: ScoringOutputs, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the scoring query and the rejects query; the model is loaded once, here."""
-    fitted = PipelineModel.load(model_path)
-    dictionaries = categories.load_dictionaries(spark, dictionaries_path)
-    decoded = lines.decode_events(messages, keep=("value",))
-    checked = with_dictionary_check(decoded, dictionaries)
-    scoring = runner.to_files(scored_predictions(checked, fitted), outputs.predictions_path,
-                              join_path(outputs.checkpoint_path, "predictions"), trigger=trigger)
-    rejects = runner.to_files(rejected_messages(checked), outputs.rejects_path,
-                              join_path(outputs.checkpoint_path, "rejects"), trigger=trigger)
-    return [scoring, rejects]
+def start_scoring(messages: DataFrame, current: Callable[[], Published], outputs: ScoringOutputs,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Start scoring with the model that ``current`` returns, asked at every micro-batch."""
+    loaded: dict[Published, tuple[PipelineModel, DataFrame]] = {}
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        published = current()
+        if published not in loaded:
+            loaded.clear()
+            loaded[published] = (PipelineModel.load(published.model_path), categories.load_dictionaries(
+                batch.sparkSession, published.dictionaries_path))
+        fitted, dictionaries = loaded[published]
+        checked = with_dictionary_check(lines.decode_events(batch, keep=("value",)), dictionaries).persist()
+        try:
+            versions.append(scored_predictions(checked, fitted), outputs.predictions_path, str(batch_id))
+            versions.append(rejected_messages(checked), outputs.rejects_path, str(batch_id))
+        finally:
+            checked.unpersist()
+
+    return runner.to_batches(messages, score, outputs.checkpoint_path, trigger=trigger)

@@ -51,8 +51,7 @@ def test_tuning_and_forest_reports_are_held_out_figures(spark, sf001):
 def test_retraining_writes_a_pointer_to_the_better_model(spark, sf001, tmp_path):
     report = service_jobs.periodic_retrain(spark, sf001, str(tmp_path / "retrain")).first()
     assert report["model_in_use"] in (report["new_model"], training.trained_run(spark, sf001).model_path)
-    registry = training.trained_run(spark, sf001).models_path
-    assert model_names.current_model(spark, registry) == report["model_in_use"]
+    assert training.current_model(spark, sf001).model_path == report["model_in_use"]
     if report["model_in_use"] == report["new_model"]:
         assert report["new_error"] <= report["current_error"]
     stored = service_jobs.stored_flights(table_jobs.predictions(spark, sf001))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 
 from delaycast.operators import events
-from delaycast.sources import submissions
+from delaycast.plans import submission_intake
+from delaycast.schemas import SUBMISSIONS_SCHEMA
+from delaycast.sources import submissions, versions
 
 FIELDS = {"dayOfMonth": "1", "dayOfWeek": "3", "carrier": "AA", "origin": "JFK",
           "destination": "DAL", "scheduledDepartureTime": "900", "scheduledArrivalTime": "1200",
@@ -80,25 +82,39 @@ def test_submission_line_layout(spark):
     assert line == "1,0,1,3,AA,,,,JFK,,DAL,900,,-1,1200,,,120,,15"
 
 
-def test_last_id_state_round_trip(spark, tmp_path):
-    state = str(tmp_path / "last_id")
-    assert events.read_last_id(spark, state) == 0
-    numbered = spark.createDataFrame([(1, 4), (2, 5)], "request_id BIGINT, row_id BIGINT")
-    events.record_last_id(numbered, state, 0)
-    assert events.read_last_id(spark, state) == 5
-    events.record_last_id(numbered.limit(0), state, 5)
-    assert events.read_last_id(spark, state) == 5
-
-
-def test_second_load_continues_after_the_stored_last_id(spark, sf001, tmp_path):
-    from delaycast.plans import service_jobs
-
-    state = str(tmp_path / "state")
-    first = service_jobs.submit_flights(spark, sf001, state)
-    n = first.count()
-    assert sorted(r["row_id"] for r in first.collect()) == list(range(1, n + 1))
-    second = service_jobs.submit_flights(spark, sf001, state)
-    assert sorted(r["row_id"] for r in second.collect()) == list(range(n + 1, 2 * n + 1))
-    published = spark.read.text(f"{state}/topic")
-    assert published.count() == 2 * n
-    assert all(r["value"].count(",") == 19 for r in published.collect())
+def test_extra_fields_may_repeat_but_bodies_may_not(spark):
+    body = json.dumps(FIELDS)
+    good = [body[:-1] + ', "note": 1, "note": {"a": [2, 2]}, "note": null}', " \n" + body + "\t"]
+    bad = [body + body, f"{body}, {body}", f"{body}]", f'{body}, "x": {body}', f'{body}}}, "x": {{"y": {body}',
+           "1", '"text"', "null", "true", "{", body.replace('"AA"', "'AA'"), body.replace('"15"', "NaN"), (None, "application/json")]
+    rows = _judge(spark, good + bad)
+    assert [rows[i + 1]["accepted"] for i in range(len(good + bad))] == [True] * 2 + [False] * len(bad)
+    assert rows[1]["carrier"] == "AA"
+
+
+def _posted(spark, folder, ids):
+    """Made-up requests; every third one is unreadable."""
+    rows = [(i, None, "application/json", "{" if i % 3 == 0 else json.dumps(FIELDS)) for i in ids]
+    spark.createDataFrame(rows, SUBMISSIONS_SCHEMA).write.mode("append").parquet(f"{folder}/submissions.parquet")
+
+
+def test_each_request_is_numbered_and_published_once(spark, tmp_path):
+    folder, state = str(tmp_path), str(tmp_path / "state")
+
+    def published():
+        return sorted(int(r["value"].split(",")[0]) for f in versions.folders(spark, f"{state}/topic")
+                      for r in spark.read.text(f).collect())
+
+    _posted(spark, folder, range(1, 8))
+    first = sorted(submission_intake.submit_flights(spark, folder, state).collect())
+    assert [(r["request_id"], r["row_id"]) for r in first] == [(1, 1), (2, 2), (4, 3), (5, 4), (7, 5)]
+    assert sorted(submission_intake.submit_flights(spark, folder, state).collect()) == first
+    # A run that stopped after storing the ids is finished by the next one.
+    _posted(spark, folder, range(8, 12))
+    submission_intake.take_in(spark.read.parquet(f"{folder}/submissions.parquet"), state)
+    assert published() == [1, 2, 3, 4, 5]
+    second = submission_intake.submit_flights(spark, folder, state).collect()
+    assert sorted((r["request_id"], r["row_id"]) for r in second)[5:] == [(8, 6), (10, 7), (11, 8)]
+    assert published() == list(range(1, 9))
+    numbered = submission_intake.number_submissions(spark, folder, state).collect()
+    assert len(numbered) == 8 and published() == list(range(1, 9))

@@ -75,8 +75,8 @@ def test_higher_thresholds_flag_fewer_flights(spark, sf001):
 def test_the_model_published_last_is_current(spark, tmp_path):
     registry = str(tmp_path / "names")
     for path in ("one", "two", "one"):
-        model_names.publish_model(spark, registry, path)
-        assert model_names.current_model(spark, registry) == path
+        model_names.publish_model(spark, registry, path, "codes")
+        assert model_names.current_model(spark, registry) == (path, "codes")
     with pytest.raises(LookupError, match="other"):
         model_names.current_model(spark, registry, "other")
 
