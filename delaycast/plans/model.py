@@ -23,7 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.plans.features import (
@@ -34,6 +34,7 @@ from delaycast.plans.features import (
     WIND_DEFAULT,
 )
 from delaycast.schemas import CATEGORY_FEATURES
+from delaycast.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -139,6 +140,33 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 
 
+def save_with_leaves(model: PipelineModel, path: str, leaves: DataFrame) -> None:
+    """Save ``model`` with new row counts in the leaves of its tree, which then predict by them.
+
+    ``leaves`` has ``leaf`` (as the tree's leaf column numbers them), ``on_time`` and ``delayed``. The splits
+    stay. A tree has at most two to the power of its depth leaves.
+    """
+    save_model(model, path)
+    data = _tree_data(model, path)
+    nodes = checkpoint(leaves.sparkSession.read.parquet(data))
+    numbers = nodes.filter("leftChild < 0").select(
+        "id", (F.row_number().over(Window.orderBy("id")) - 1).cast("double").alias("leaf"))
+    changed = nodes.join(numbers.join(leaves, "leaf"), "id", "left").withColumns({
+        "prediction": F.when(F.col("leaf").isNull(), F.col("prediction"))
+        .otherwise((F.col("delayed") > F.col("on_time")).cast("double")),
+        "impurityStats": F.when(F.col("leaf").isNull(), F.col("impurityStats"))
+        .otherwise(F.array(F.col("on_time").cast("double"), F.col("delayed").cast("double"))),
+        "rawCount": F.when(F.col("leaf").isNull(), F.col("rawCount"))
+        .otherwise((F.col("on_time") + F.col("delayed")).cast("long"))})
+    # The files replaced here were written a moment ago by this function.
+    changed.select(*nodes.columns).coalesce(1).write.mode("overwrite").parquet(data)
+
+
+def _tree_data(model: PipelineModel, path: str) -> str:
+    """The node table of the tree, the last stage of the pipeline saved at ``path``."""
+    return f"{path.rstrip('/')}/stages/{len(model.stages) - 1}_{model.stages[-1].uid}/data"
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
@@ -161,9 +189,7 @@ def tree_nodes(spark: SparkSession, model: PipelineModel, model_path: str) -> Da
     values at or below go left) and ``left_categories`` (category splits: these values go left),
     enough to score a row without Spark ML.
     """
-    stage_index = len(model.stages) - 1
-    tree_uid = model.stages[-1].uid
-    nodes = spark.read.parquet(f"{model_path.rstrip('/')}/stages/{stage_index}_{tree_uid}/data")
+    nodes = spark.read.parquet(_tree_data(model, model_path))
     split = F.col("split")
     is_leaf = F.col("leftChild") < 0
     return nodes.select(

@@ -262,14 +262,15 @@ def periodic_retrain(spark: SparkSession, folder: str, out_folder: str | None =
     return spark.read.parquet(join_path(out, "pointer"))
 
 
-def incremental_model_update(spark: SparkSession, folder: str,
-                             out_folder: str | None = None) -> DataFrame:
+def incremental_model_update(spark: SparkSession, folder: str, out_folder: str | None = None,
+                             registry: str | None = None) -> DataFrame:
     """Update the tree's leaf predictions from labelled replayed flights as they arrive.
 
     The tree's structure stays; each leaf keeps counts of on-time and delayed rows. A streaming
     aggregation adds the replayed flights of the topic (channel 1, readable, known codes) to their
-    leaves, and each leaf then predicts the majority of its training plus new rows. Returns one
-    row per leaf with the counts and the old and updated predictions.
+    leaves, and each leaf then predicts the majority of its training plus new rows. The updated model
+    is saved under ``out_folder``, and published if a ``registry`` is given. Returns one row per leaf with
+    the counts and the old and updated predictions.
     """
     run = training.trained_run(spark, folder)
     out = _out(spark, out_folder, "leaf-update")
@@ -297,6 +298,12 @@ def incremental_model_update(spark: SparkSession, folder: str,
     merged = base.join(new, "leaf", "left").fillna(0, ["new_rows", "new_delayed"])
     delayed = F.col("training_delayed") + F.col("new_delayed")
     total = F.col("training_rows") + F.col("new_rows")
-    return merged.select("leaf", "training_rows", "training_delayed", "new_rows", "new_delayed",
-                         "old_prediction",
-                         F.when(delayed * 2 > total, 1.0).otherwise(0.0).alias("new_prediction"))
+    report = checkpoint(merged.select(
+        "leaf", "training_rows", "training_delayed", "new_rows", "new_delayed", "old_prediction",
+        F.when(delayed * 2 > total, 1.0).otherwise(0.0).alias("new_prediction")))
+    new_path = join_path(out, "model")
+    model.save_with_leaves(fitted, new_path, report.select(
+        "leaf", (total - delayed).alias("on_time"), delayed.alias("delayed")))
+    if registry:
+        model_names.publish_model(spark, registry, new_path, run.dictionaries_path)
+    return report

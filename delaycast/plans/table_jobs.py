@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.operators import (categories, drift, events, feed, origin_delays, reports,
-                                 scoring_log, topic_checks, weather_join)
+from delaycast.operators import (categories, drift, events, feed, origin_delays, outcomes,
+                                 reports, scoring_log, topic_checks, weather_join)
 from delaycast.operators.numbering import stored
-from delaycast.plans import features
+from delaycast.plans import features, flight_store
 from delaycast.schemas import FEED_FIELDS, FLIGHT_FIELDS
 from delaycast.session import checkpoint, join_path, run_folder
 from delaycast.sources import lines, submissions
@@ -206,6 +206,22 @@ def merge_channels(spark: SparkSession, folder: str) -> DataFrame:
     return events.merge_channels(replay_holdout(spark, folder), submit_flights(spark, folder))
 
 
+# ---- outcomes: jobs over the flight store -----------------------------------------------------
+
+def carrier_excess_delays(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Late departures of each carrier and origin against all flights there in the same hours.
+
+    ``store`` is the flight store to load new files into and to read, a fresh one by default.
+    """
+    return outcomes.carrier_excess_delays(flight_store.load_flights(spark, folder, store))
+
+
+def submission_outcomes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """What users were told about submitted flights, and what the flights of ``store`` then did."""
+    return outcomes.submission_outcomes(predictions(spark, folder),
+                                        flight_store.load_flights(spark, folder, store))
+
+
 # ---- topic checks -----------------------------------------------------------------------------
 
 def topic_redeliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def _log(path: str) -> str:
 
 def _write(df: DataFrame, path: str, batch: str, replaces: bool, fmt: str,
            partition_by: tuple[str, ...]) -> None:
-    folder = f"data-{uuid.uuid4().hex}"
+    folder = f"write={uuid.uuid4().hex}"
     df.write.format(fmt).partitionBy(*partition_by).save(join_path(path, folder))
     entry = df.sparkSession.range(1).select(
         F.lit(folder).alias("folder"), F.lit(replaces).alias("replaces"),
@@ -79,4 +79,7 @@ def folders(spark: SparkSession, path: str, batch: str | None = None) -> list[st
 def read(spark: SparkSession, path: str, schema, batch: str | None = None) -> DataFrame:
     """The table's rows now, or those of one batch; an unwritten table has none."""
     paths = folders(spark, path, batch)
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    # The folders share one root, so each may have partition folders of its own.
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).drop("write")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from delaycast.operators import categories, events, feed
-from delaycast.plans import model_names, service_jobs, table_jobs, training
+from delaycast.plans import model, service_jobs, table_jobs, training
 from delaycast.sources import lines
 from delaycast.sources.tables import read_table
 from delaycast.streaming import topic
@@ -73,6 +73,12 @@ def test_leaf_update_counts_every_labelled_replayed_message(spark, sf001, tmp_pa
     for r in leaves:
         delayed, total = r["training_delayed"] + r["new_delayed"], r["training_rows"] + r["new_rows"]
         assert r["new_prediction"] == (1.0 if 2 * delayed > total else 0.0)
+    # The saved model predicts what the report says.
+    updated = model.load_model(str(tmp_path / "leaves" / "model"))
+    told = updated.transform(spark.read.parquet(run.joined_path)).select("leaf", "prediction").distinct()
+    new = {r["leaf"]: r["new_prediction"] for r in leaves}
+    found = {r["leaf"]: r["prediction"] for r in told.collect()}
+    assert len(found) == told.count() and found.items() <= new.items()
 
 
 def test_status_boards_number_each_channel_and_carry_its_counter(spark, sf001):
