@@ -106,7 +106,7 @@ _UNIT_HASHES, _OPENER_HASHES = _hashes(UNITS), _hashes(OPENERS)
 
 
 def _windows(t: Template, length: int,
-             limit: int = 1 << 22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+             limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Place and hash of every window of ``length`` words, once for each way to read its words.
 
     Names that begin a sentence and units can also be plain words. Blocks of about ``limit`` hashes

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from delaycast.llm.text import Texts, mix, packed, pieces, unpacked
+from delaycast.llm.text import Texts, give_back_memory, mix, packed, pieces, unpacked
 
 QUESTIONS = ("bucket int, owners binary, sizes binary, keys binary, known boolean, "
              "witnesses binary, weights binary")
@@ -106,6 +106,7 @@ def reordered(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.nda
 
 
 def _answers(table: pa.Table, hot: int | None, shards: int) -> pa.Table:
+    give_back_memory()
     known = table.filter(table["known"])
     asked = table.filter(pa.compute.invert(table["known"]))
     keys, _ = unpacked(asked["keys"], np.uint64)
@@ -140,6 +141,7 @@ def _answers(table: pa.Table, hot: int | None, shards: int) -> pa.Table:
 
 def _gathered(table: pa.Table) -> pa.Table:
     """All keys of each owner of a shard, or all frequent keys."""
+    give_back_memory()
     keys, in_row = unpacked(table["keys"], np.uint64)
     if table["shard"][0].as_py() is None:
         return pa.table({"owner": pa.nulls(1, pa.int64()), "keys": packed(keys, np.array([len(keys)]))})

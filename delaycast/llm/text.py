@@ -6,6 +6,7 @@ texts at once, so a task spends a few nanoseconds per byte and never loops over
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -89,6 +90,19 @@ def pieces(batches: Iterable[pa.RecordBatch], limit: int = 2 << 20) -> Iterator[
             yield Texts(batch.slice(first, last - first), raw[ends[first]:ends[last]],
                         ends[first:last + 1] - ends[first])
             first = last
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system at the end of a task.
+
+    A Python worker is kept for later tasks; without this it holds on to the most that it ever used,
+    beside an executor that needs the memory for joins and sorts.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
