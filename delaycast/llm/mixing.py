@@ -6,7 +6,9 @@ taken as often as the target holds the source. The rest is a weighted sample wit
 weight, and documents are taken in order of their keys until the budget is used up.
 
 The order within a source is found without sorting the source in one task: keys fall into many
-ranges, sizes are summed per range, and only documents of the same range are sorted together.
+ranges, sizes are summed per range, and only documents of the same range are sorted together. The
+ranges hold similar numbers of documents, whatever the weights: how many keys lie below a value follows
+from how many documents have each weight.
 """
 
 from __future__ import annotations
@@ -25,8 +27,28 @@ def quality_weight(text: str = "text") -> Column:
     return F.when(solid > 0, F.greatest(F.lit(0.1), letters / solid)).otherwise(0.1)
 
 
+_WEIGHT_STEPS = 10
+
+
+def _weight_counts() -> Column:
+    """How many documents have a weight of 0.1, 0.2 and so on up to 1, rounded down."""
+    step = F.floor(F.col("weight") * _WEIGHT_STEPS)
+    return F.array(*[F.count_if(step == n) for n in range(1, _WEIGHT_STEPS + 1)])
+
+
+def _expected_share_below(key: Column, weight_counts: Column) -> Column:
+    """About the share of a source's keys below ``key``; it never falls as ``key`` rises.
+
+    Weights count as rounded down, by less than half, so equal steps of the share hold at most twice
+    their part of the keys, also at the far end.
+    """
+    rows = F.aggregate(weight_counts, F.lit(0).cast("long"), lambda total, n: total + n)
+    return sum(F.get(weight_counts, F.lit(n - 1)) * (1 - F.exp(-key * (n / _WEIGHT_STEPS)))
+               for n in range(1, _WEIGHT_STEPS + 1)) / rows
+
+
 def source_targets(sizes: DataFrame, max_epochs: int = 3) -> DataFrame:
-    """``target`` words for each source of ``sizes`` (source, source_size).
+    """``sizes`` (source, source_size and any other columns) with the ``target`` words of each source.
 
     Sources in code-point order, a missing one last, weigh 1, 2, 3 and so on in turn. All words are
     shared by weight; a target stops at ``max_epochs`` times its source and the excess is shared
@@ -46,7 +68,7 @@ def source_targets(sizes: DataFrame, max_epochs: int = 3) -> DataFrame:
         "stops", F.col("cap") <= F.col("share") * F.col("weight"))
     free = F.max(F.when(~F.col("stops"), F.col("share"))).over(everything)
     return level.withColumn("free", free).select(
-        "source", "source_size", F.when(F.col("stops") | F.col("free").isNull(), F.col("cap"))
+        *sizes.columns, F.when(F.col("stops") | F.col("free").isNull(), F.col("cap"))
         .otherwise(F.least("cap", F.col("free") * F.col("weight"))).alias("target"))
 
 
@@ -65,12 +87,14 @@ def mixed(documents: DataFrame, seed: int = 17, max_epochs: int = 3,
         quality_weight().alias("weight"), row_key().alias("row_key"))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "row_key"), F.lit(2**52)) + 0.5) / 2**52
     rows = stored(rows.withColumn("key", -F.log(uniform) / F.col("weight")), "sampling-keys")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"),
+                                       _weight_counts().alias("weight_counts"))
     targets = stored(source_targets(sizes, max_epochs), "source-targets")
 
-    # exp(-key) is between 0 and 1: equal ranges of it hold few documents each.
     ranges = 16 + rows.count() // range_rows * 16
-    ranged = rows.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges))
+    named = targets.withColumnRenamed("source", "_name")
+    ranged = rows.join(named, rows["source"].eqNullSafe(named["_name"])).withColumn(
+        "range", F.floor(_expected_share_below(F.col("key"), F.col("weight_counts")) * ranges))
     before = Window.partitionBy("source").orderBy("range").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("source", "range").agg(F.sum("size").alias("words")).select(
@@ -81,8 +105,6 @@ def mixed(documents: DataFrame, seed: int = 17, max_epochs: int = 3,
     local = ranged.withColumn("earlier", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = local.join(offsets, local["source"].eqNullSafe(offsets["_source"])
                         & (local["range"] == offsets["_range"]))
-    named = targets.withColumnRenamed("source", "_name")
-    placed = placed.join(named, placed["source"].eqNullSafe(named["_name"]))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0,
                     F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
