@@ -6,9 +6,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delaycast.operators.numbering import stored
 from delaycast.plans.features import DELAY_THRESHOLD
 from delaycast.sources.lines import DECODE_EVENTS_SQL
 
@@ -18,18 +19,34 @@ MESSAGE = ["topic_partition", "msg_offset"]
 def scoring_latency(messages: DataFrame, log: DataFrame) -> DataFrame:
     """Seconds from publication to the first stored prediction, per micro-batch.
 
-    Quantiles are values that occur: the smallest latency that enough messages do not exceed. They
-    come from counts per distinct latency, so a catch-up batch is never held as one list.
+    Quantiles are values that occur: the smallest latency that enough messages do not exceed. Messages are
+    counted per second of latency first. Only those of the seconds that hold a quantile are then ranked,
+    so a catch-up batch of any size is never sorted as a whole.
     """
     first = log.groupBy("batch_id", *MESSAGE).agg(F.min("scored_at").alias("scored_at"))
     micros = F.unix_micros("scored_at") - F.unix_micros("published_at")
-    late = first.join(messages.select(*MESSAGE, "published_at"), MESSAGE).select(
-        "batch_id", (micros / 1_000_000).alias("seconds"))
-    return late.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)").alias("median_seconds"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY seconds)").alias("p95_seconds"),
-        F.max("seconds").alias("max_seconds"))
+    late = stored(first.join(messages.select(*MESSAGE, "published_at"), MESSAGE).select(
+        "batch_id", micros.alias("micros"), F.floor(micros / 1_000_000).alias("second")))
+    seconds = late.groupBy("batch_id", "second").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("micros").alias("slowest"))
+    batch = Window.partitionBy("batch_id")
+    upto = F.sum("rows").over(batch.orderBy("second"))
+    total = F.sum("rows").over(batch)
+    placed = seconds.select("batch_id", "second", "rows", "slowest", (upto - F.col("rows")).alias("before"),
+                            total.alias("messages"))
+    ranks = {name: F.floor((F.col("messages") * percent + 99) / 100)
+             for name, percent in (("median", 50), ("p95", 95))}
+    holds = [rank.between(F.col("before") + 1, F.col("before") + F.col("rows")) for rank in ranks.values()]
+    within = Window.partitionBy("batch_id", "second").orderBy("micros")
+    ranked = late.join(placed.filter(holds[0] | holds[1]), ["batch_id", "second"]).withColumn(
+        "rank", F.col("before") + F.row_number().over(within))
+    quantiles = ranked.groupBy("batch_id").agg(*[
+        (F.max(F.when(F.col("rank") == rank, F.col("micros"))) / 1_000_000).alias(f"{name}_seconds")
+        for name, rank in ranks.items()])
+    whole = seconds.groupBy("batch_id").agg(F.sum("rows").alias("messages"),
+                                            (F.max("slowest") / 1_000_000).alias("max_seconds"))
+    return whole.join(quantiles, "batch_id").select(
+        "batch_id", "messages", "median_seconds", "p95_seconds", "max_seconds")
 
 
 def model_version_report(decoded: DataFrame, log: DataFrame,

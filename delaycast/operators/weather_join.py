@@ -61,10 +61,10 @@ def flight_dates(flights: DataFrame) -> DataFrame:
         "flight_date IS NOT NULL")
 
 
-def dated_weather_join(flights: DataFrame, weather: DataFrame) -> DataFrame:
+def dated_weather_join(flights: DataFrame, weather: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The exact-minute join by full date, for files of several months.
 
-    ``flights`` have their ``file_name``. Another month's files change none of the other rows.
+    ``flights`` have their ``file_name``; ``keep`` names flight columns to return as well. Another month's files change none of the other rows.
     """
     f = flight_dates(_flights(flights))
     w = weather.select(F.col("line_id").alias("weather_line_id"), "airport_id", "year", "month", "day",
@@ -72,7 +72,8 @@ def dated_weather_join(flights: DataFrame, weather: DataFrame) -> DataFrame:
     same = ((F.year("flight_date") == w["year"]) & (F.month("flight_date") == w["month"])
             & (f["day_of_month"] == w["day"]) & (f["scheduled_departure_time"] == w["time"])
             & (f["origin_id"] == w["airport_id"]))
-    return f.join(w, same).select("flight_line_id", "weather_line_id", "flight_date", "wind_speed")
+    return f.join(w, same).select("flight_line_id", "weather_line_id", "flight_date", "wind_speed",
+                                  *[f[c] for c in keep])
 
 
 def clock_minutes(hhmm):
@@ -85,30 +86,29 @@ def asof_weather_join(flights: DataFrame, weather: DataFrame,
     """For each flight, the latest observation at its origin on its day, at most
     ``max_gap_minutes`` before (or at) the scheduled departure; ties go to the smallest line id.
 
-    One row per flight line, matched or not. Observations are copied into the window buckets
-    they can serve (two when the gap is one bucket wide), the flights join on
-    (airport, day, bucket) and the best candidate is kept per flight. The aggregation is keyed
-    by the join keys plus the flight line, so it reuses the join's partitioning.
+    One row per flight line, matched or not. Observations are first reduced to one per airport, day and
+    minute, and then listed in the buckets of time that they can serve (two when the gap is one bucket
+    wide). So a flight meets one list of at most two observations a minute of the gap, and flights are
+    never grouped: Spark can split a busy airport's flights over several tasks.
     """
     width = max(1, int(max_gap_minutes))
     f = _flights(flights).select(
         "flight_line_id", "origin_id", "day_of_month",
         clock_minutes(F.col("scheduled_departure_time")).alias("_dep"))
-    f = f.withColumn("_bucket", F.floor(F.col("_dep") / width))
     w = _observations(weather).withColumn("_obs", clock_minutes(F.col("_w_time")))
-    w = w.withColumn("_w_bucket",
-                     F.explode(F.array(F.floor(F.col("_obs") / width),
-                                       F.floor(F.col("_obs") / width) + 1)))
-    cond = ((f["origin_id"] == w["_w_airport"]) & (f["day_of_month"] == w["_w_day"])
-            & (f["_bucket"] == w["_w_bucket"])
-            & w["_obs"].between(f["_dep"] - width, f["_dep"]))
-    pairs = f.join(w, cond, "left")
-    best = pairs.groupBy("origin_id", "day_of_month", "_bucket", "flight_line_id").agg(
-        F.max(F.when(F.col("weather_line_id").isNotNull(),
-                     F.struct(F.col("_obs"), (-F.col("weather_line_id")).alias("neg_id"),
-                              F.col("weather_line_id"), F.col("wind_speed")))).alias("_best"))
-    return best.select("flight_line_id", F.col("_best.weather_line_id").alias("weather_line_id"),
-                       F.col("_best.wind_speed").alias("wind_speed"))
+    first = w.groupBy("_w_airport", "_w_day", "_obs").agg(
+        F.min("weather_line_id").alias("line"), F.min_by("wind_speed", "weather_line_id").alias("wind"))
+    bucket = F.floor(F.col("_obs") / width)
+    lists = first.withColumn("_w_bucket", F.explode(F.array(bucket, bucket + 1))).groupBy(
+        "_w_airport", "_w_day", "_w_bucket").agg(
+        F.collect_list(F.struct("_obs", "line", "wind")).alias("_observations"))
+    cond = ((f["origin_id"] == lists["_w_airport"]) & (f["day_of_month"] == lists["_w_day"])
+            & (F.floor(f["_dep"] / width) == lists["_w_bucket"]))
+    latest = F.array_max(F.filter("_observations", lambda o: o["_obs"].between(
+        F.col("_dep") - width, F.col("_dep"))))
+    return f.join(lists, cond, "left").withColumn("_latest", latest).select(
+        "flight_line_id", F.col("_latest.line").alias("weather_line_id"),
+        F.col("_latest.wind").alias("wind_speed"))
 
 
 def unmatched_flights(flights: DataFrame, weather: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Choosing how to use the delay model: when to retrain it and from which probability to warn."""
+"""Choosing how to use the delay model: its features, when to retrain it, from which probability to warn."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.plans import model, training
-from delaycast.session import run_folder
+from delaycast.operators import origin_delays, weather_join
+from delaycast.plans import features, model, training
+from delaycast.session import checkpoint, join_path, run_folder
 
 
 def _prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, list[str]]]:
@@ -56,3 +57,34 @@ def retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
         earlier += size
     return spark.createDataFrame(report, "week INT, training_rows BIGINT, scored_rows BIGINT, "
                                          "delayed BIGINT, current_errors BIGINT, first_errors BIGINT")
+
+
+def feature_trial(spark: SparkSession, folder: str) -> DataFrame:
+    """Three delay models judged on the same hold-out flights, one row each.
+
+    ``exact`` learns from flights with an observation at their minute of departure, ``asof`` from all
+    training flights with the latest wind before it, and ``asof_recent`` also from the share of late
+    departures at the origin in the hours before (-1 where none is known).
+    """
+    run = training.TrainingRun(run_folder(spark, "feature-trial"))
+    joined = training.prepare_training_data(spark, folder, run)
+    labels = training.dictionary_labels(spark, run)
+    flights, weather = (spark.read.parquet(join_path(run.scans_path, name)).filter("accepted = 'true'")
+                        for name in ("flights", "weather"))
+    recent = checkpoint(origin_delays.recent_origin_delays(flights).select(
+        "flight_line_id", F.coalesce("prior_delay_share", F.lit(-1.0)).alias("prior_delay_share")))
+    ours = features.train_test_split(flights.withColumnRenamed("line_id", "flight_line_id"))
+    winds = weather_join.asof_weather_join(flights, weather).drop("weather_line_id")
+    asof = checkpoint(model.with_label(ours.filter("is_training")).join(winds, "flight_line_id")
+                      .join(recent, "flight_line_id"))
+    holdout = checkpoint(joined.filter("NOT is_training").join(recent, "flight_line_id"))
+    late, flagged = F.col("label") == 1.0, F.col("prediction") > 0.5
+    report = []
+    for variant, rows, more in (("exact", joined.filter("is_training"), ()), ("asof", asof, ()),
+                                ("asof_recent", asof, ("prior_delay_share",))):
+        scored = model.fit_tree(rows, labels, shares=True, more=more).transform(holdout)
+        found = scored.agg(F.count(F.lit(1)), F.count_if(late), F.count_if(late != flagged),
+                           F.avg(F.pow(F.col("label") - F.col("prediction"), F.lit(2)))).first()
+        report.append((variant, rows.count(), *found))
+    return spark.createDataFrame(report, "variant STRING, training_rows BIGINT, holdout_rows BIGINT, "
+                                         "delayed BIGINT, errors BIGINT, probability_error DOUBLE")

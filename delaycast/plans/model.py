@@ -23,7 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.plans.features import (
@@ -63,8 +63,8 @@ FROM __THIS__
 _INDEXED_SLOTS = {"carrier": "f4", "origin": "f6", "destination": "f7"}
 
 
-def feature_stages(labels: dict[str, list[str]], max_bins: int) -> list:
-    """The stages that turn typed flight columns into the ``features`` vector."""
+def feature_stages(labels: dict[str, list[str]], max_bins: int, more: tuple[str, ...] = ()) -> list:
+    """The stages that turn typed flight columns, and ``more`` numeric ones, into ``features``."""
     day_labels = [str(d) for d in range(1, DAY_OF_MONTH_VALUES + 1)]
     week_labels = [str(d) for d in range(1, DAY_OF_WEEK_VALUES + 1)]
     # (labels, input column, slot) of the five categorical slots.
@@ -79,7 +79,7 @@ def feature_stages(labels: dict[str, list[str]], max_bins: int) -> list:
     indexers = [StringIndexerModel.from_labels(
         values, inputCol=src, outputCol=slot, handleInvalid="error") for values, src, slot in specs]
     return [SQLTransformer(statement=PREP_STATEMENT), *indexers,
-            VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")]
+            VectorAssembler(inputCols=[*FEATURE_COLUMNS, *more], outputCol="features")]
 
 
 def with_label(df: DataFrame, threshold: int = DELAY_THRESHOLD) -> DataFrame:
@@ -95,8 +95,8 @@ def tree_pipeline(labels: dict[str, list[str]],
     return Pipeline(stages=[*feature_stages(labels, settings.max_bins), tree])
 
 
-def share_pipeline(labels: dict[str, list[str]],
-                   settings: TreeSettings = TreeSettings()) -> Pipeline:
+def share_pipeline(labels: dict[str, list[str]], settings: TreeSettings = TreeSettings(),
+                   more: tuple[str, ...] = ()) -> Pipeline:
     """A tree that predicts the share of delayed training rows in a row's leaf.
 
     For labels 0 and 1 variance is half the Gini impurity, so the splits are those of the delay
@@ -106,7 +106,7 @@ def share_pipeline(labels: dict[str, list[str]],
         featuresCol="features", labelCol="label", predictionCol="prediction",
         maxDepth=settings.max_depth, maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances_per_node, seed=settings.seed)
-    return Pipeline(stages=[*feature_stages(labels, settings.max_bins), tree])
+    return Pipeline(stages=[*feature_stages(labels, settings.max_bins, more), tree])
 
 
 def forest_pipeline(labels: dict[str, list[str]], settings: TreeSettings = TreeSettings(),
@@ -119,9 +119,10 @@ def forest_pipeline(labels: dict[str, list[str]], settings: TreeSettings = TreeS
 
 
 def fit_tree(training: DataFrame, labels: dict[str, list[str]],
-             settings: TreeSettings = TreeSettings(), shares: bool = False) -> PipelineModel:
+             settings: TreeSettings = TreeSettings(), shares: bool = False,
+             more: tuple[str, ...] = ()) -> PipelineModel:
     """Fit the delay tree on typed, labelled training rows; with ``shares``, one that predicts the
-    share of delays.
+    mean label of a leaf (the share of delays) and may use ``more`` numeric columns.
 
     Spark uses at most one bin per training row. Where a slot has more categories than there are
     rows, every row is used several times and the minimum node size grows alike, which leaves the
@@ -133,7 +134,8 @@ def fit_tree(training: DataFrame, labels: dict[str, list[str]],
         training = training.withColumn(
             "_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
         settings = replace(settings, min_instances_per_node=copies * settings.min_instances_per_node)
-    return (share_pipeline if shares else tree_pipeline)(labels, settings).fit(training)
+    pipeline = share_pipeline(labels, settings, more) if shares else tree_pipeline(labels, settings)
+    return pipeline.fit(training)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -144,7 +146,19 @@ def save_with_leaves(model: PipelineModel, path: str, leaves: DataFrame) -> None
     """Save ``model`` with new row counts in the leaves of its tree, which then predict by them.
 
     ``leaves`` has ``leaf`` (as the tree's leaf column numbers them), ``on_time`` and ``delayed``. The splits
-    stay. A tree has at most two to the power of its depth leaves.
+    stay.
+    """
+    on_time, delayed = F.col("on_time").cast("double"), F.col("delayed").cast("double")
+    save_with_leaf_values(model, path, leaves, {
+        "prediction": (delayed > on_time).cast("double"), "impurityStats": F.array(on_time, delayed),
+        "rawCount": (on_time + delayed).cast("long")})
+
+
+def save_with_leaf_values(model: PipelineModel, path: str, leaves: DataFrame,
+                          values: dict[str, Column]) -> None:
+    """Save ``model`` with other ``values`` of its tree's leaves, computed from the row in ``leaves``.
+
+    A leaf without a row stays as it is. A tree has at most two to the power of its depth leaves.
     """
     save_model(model, path)
     data = _tree_data(model, path)
@@ -152,12 +166,8 @@ def save_with_leaves(model: PipelineModel, path: str, leaves: DataFrame) -> None
     numbers = nodes.filter("leftChild < 0").select(
         "id", (F.row_number().over(Window.orderBy("id")) - 1).cast("double").alias("leaf"))
     changed = nodes.join(numbers.join(leaves, "leaf"), "id", "left").withColumns({
-        "prediction": F.when(F.col("leaf").isNull(), F.col("prediction"))
-        .otherwise((F.col("delayed") > F.col("on_time")).cast("double")),
-        "impurityStats": F.when(F.col("leaf").isNull(), F.col("impurityStats"))
-        .otherwise(F.array(F.col("on_time").cast("double"), F.col("delayed").cast("double"))),
-        "rawCount": F.when(F.col("leaf").isNull(), F.col("rawCount"))
-        .otherwise((F.col("on_time") + F.col("delayed")).cast("long"))})
+        name: F.when(F.col("leaf").isNull(), F.col(name)).otherwise(value)
+        for name, value in values.items()})
     # The files replaced here were written a moment ago by this function.
     changed.select(*nodes.columns).coalesce(1).write.mode("overwrite").parquet(data)
 

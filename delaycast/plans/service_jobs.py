@@ -145,15 +145,21 @@ def register_predictions(spark: SparkSession, folder: str, view: str = NOTEBOOK_
     table_jobs.predictions(spark, folder).createOrReplaceTempView(view)
 
 
-def prediction_notebook(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the predictions, run the detail listing and return the correct/incorrect ratio
-    with each verdict's share."""
+def prediction_notebook(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Register the predictions for SQL, run the notebook's two statements and store their results.
+
+    The correct/incorrect ratio goes to ``ratio`` under ``out_folder`` and the detail listing to
+    ``detail``. Returns the listing, each row with its verdict's share of all rows listed.
+    """
+    out = _out(spark, out_folder, "notebook")
     register_predictions(spark, folder)
-    ratio = spark.sql(NOTEBOOK_RATIO_SQL)
-    detail = spark.sql(NOTEBOOK_DETAIL_SQL)
-    per_verdict = detail.groupBy(F.col("prediction").alias("predicted")).agg(
-        F.count(F.lit(1)).alias("detail_rows"))
-    return ratio.join(per_verdict, "predicted", "left")
+    for name, statement in (("ratio", NOTEBOOK_RATIO_SQL), ("detail", NOTEBOOK_DETAIL_SQL)):
+        spark.sql(statement).write.mode("errorifexists").parquet(join_path(out, name))
+    listing = spark.read.parquet(join_path(out, "detail"))
+    verdicts = listing.groupBy("prediction").count()
+    share = verdicts.join(listing.agg(F.count(F.lit(1)).alias("total"))).select(
+        "prediction", (F.col("count") / F.col("total")).alias("verdict_share"))
+    return listing.join(share, "prediction").select(*listing.columns, "verdict_share")
 
 
 def status_boards(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from delaycast.operators import categories, events, feed
@@ -94,9 +95,13 @@ def test_status_boards_number_each_channel_and_carry_its_counter(spark, sf001):
     assert {r["status"] for r in boards if r["streamed"] == "0"} <= {"Pending...", "On time", "Delay"}
 
 
-def test_notebook_ratio_matches_the_report(spark, sf001):
-    notebook = rows_of(service_jobs.prediction_notebook(spark, sf001).select("predicted", "count"))
-    assert notebook == rows_of(table_jobs.confusion_counts(spark, sf001))
+def test_notebook_ratio_and_listing_match_the_reports(spark, sf001, tmp_path):
+    listing = service_jobs.prediction_notebook(spark, sf001, str(tmp_path / "notebook"))
+    ratio = spark.read.parquet(str(tmp_path / "notebook" / "ratio"))
+    assert rows_of(ratio.select("predicted", "count")) == rows_of(table_jobs.confusion_counts(spark, sf001))
+    assert rows_of(listing.drop("verdict_share")) == rows_of(table_jobs.prediction_detail(spark, sf001))
+    shares = dict(listing.select("prediction", "verdict_share").distinct().collect())
+    assert sum(shares.values()) == pytest.approx(1.0)
     assert spark.sql(f"SELECT count(*) FROM {service_jobs.NOTEBOOK_VIEW}").first()[0] == \
         table_jobs.predictions(spark, sf001).count()
 
