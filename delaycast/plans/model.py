@@ -118,6 +118,11 @@ def forest_pipeline(labels: dict[str, list[str]], settings: TreeSettings = TreeS
     return Pipeline(stages=[*feature_stages(labels, settings.max_bins), forest])
 
 
+def most_categories(labels: dict[str, list[str]]) -> int:
+    """The number of categories of the slot that has most, the least ``max_bins`` of a tree."""
+    return max(DAY_OF_MONTH_VALUES, *map(len, labels.values()))
+
+
 def fit_tree(training: DataFrame, labels: dict[str, list[str]],
              settings: TreeSettings = TreeSettings(), shares: bool = False,
              more: tuple[str, ...] = ()) -> PipelineModel:
@@ -128,7 +133,7 @@ def fit_tree(training: DataFrame, labels: dict[str, list[str]],
     rows, every row is used several times and the minimum node size grows alike, which leaves the
     tree as it is and the slot categorical.
     """
-    widest = max(DAY_OF_MONTH_VALUES, *map(len, labels.values()))
+    widest = most_categories(labels)
     copies = -(-widest // max(1, training.limit(widest).count()))
     if copies > 1:
         training = training.withColumn(

@@ -204,13 +204,15 @@ def tune_tree_params(spark: SparkSession, folder: str,
     """Fit one tree per setting on the training side and score each on the hold-out.
 
     Each fit is a distributed job over the stored training rows; only the settings loop runs on
-    the driver. Returns one row per setting with hold-out error, delays caught and the
-    always-on-time error for comparison.
+    the driver. A tree needs a bin for every category, so ``bins`` below the size of the largest
+    dictionary are raised to it; settings that then agree are tried once. Returns one row per setting
+    tried with hold-out error, delays caught and the always-on-time error for comparison.
     """
     run = trained_run(spark, folder)
     joined = spark.read.parquet(run.joined_path)
     training, holdout = joined.filter("is_training"), joined.filter(~F.col("is_training"))
     labels = dictionary_labels(spark, run)
+    bins = tuple(dict.fromkeys(max(b, model.most_categories(labels)) for b in bins))
     grid = [(impurity, depth, max_bins)
             for depth in depths for max_bins in bins for impurity in impurities]
 

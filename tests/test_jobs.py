@@ -49,6 +49,13 @@ def test_tuning_and_forest_reports_are_held_out_figures(spark, sf001):
     assert len({r["baseline_error"] for r in forest.values()}) == 1
 
 
+def test_tuning_tries_at_least_a_bin_for_every_category(spark, sf001):
+    most = max(31, *(r["values"] for r in table_jobs.category_cardinality(spark, sf001).collect()))
+    tuned = training.tune_tree_params(spark, sf001, depths=(2,), bins=(2, 3, most + 1),
+                                      impurities=("gini",)).collect()
+    assert sorted(r["max_bins"] for r in tuned) == [most, most + 1]
+
+
 def test_retraining_writes_a_pointer_to_the_better_model(spark, sf001, tmp_path):
     report = service_jobs.periodic_retrain(spark, sf001, str(tmp_path / "retrain")).first()
     assert report["model_in_use"] in (report["new_model"], training.trained_run(spark, sf001).model_path)
