@@ -20,6 +20,10 @@ UNICODE_WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_SPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_WHITESPACE) + "]"
+# White space after a separator or at the start, and before a separator or at the end.
+_AROUND_FIELDS = rf"(\A|,){_SPACE_CLASS}++|(?<!{_SPACE_CLASS}){_SPACE_CLASS}++(?=,|\z)"
+
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -34,6 +38,15 @@ def clean(c: Column | str) -> Column:
     return F.nullif(trimmed, F.lit(""))
 
 
+def trim_fields(c: Column | str) -> Column:
+    """Trim Unicode white space around every comma-separated field of a line.
+
+    Lines of visible ASCII characters, nearly all, only pay for one quick search.
+    """
+    c = col_of(c)
+    return F.when(c.rlike("[^!-~]"), F.regexp_replace(c, _AROUND_FIELDS, "$1")).otherwise(c)
+
+
 def parse_int(c: Column | str, kind: str = "int") -> Column:
     """An optional minus and digits only (leading zeros allowed), else NULL.
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.text import (
     UNICODE_WHITESPACE,
-    clean,
     field,
     first_reason,
     parse_decimal,
     parse_int,
     split_fields,
+    trim_fields,
 )
 from delaycast.schemas import FLIGHT_FIELDS, WEATHER_FIELD_COUNT, WEATHER_POSITIONS
 
@@ -53,9 +53,10 @@ def _parse_staged(df: DataFrame, keys: list[str], text: str,
     "double" or "str"; ``checks`` are evaluated over the typed columns, and the first that fails
     becomes the reject reason.
     """
-    parts = df.select(*keys, split_fields(text).alias("_parts"))
+    parts = df.select(*keys, split_fields(trim_fields(text)).alias("_parts"))
     raw = parts.select(*keys, F.size("_parts").alias("_fields"),
-                       *[clean(field(F.col("_parts"), pos)).alias(name) for name, pos, _ in layout])
+                       *[F.nullif(field(F.col("_parts"), pos), F.lit("")).alias(name)
+                         for name, pos, _ in layout])
     typed = raw.select(*keys, "_fields", *[
         (parse_int(name, kind) if kind in ("int", "bigint") else
          parse_decimal(name) if kind == "double" else F.col(name)).alias(name)

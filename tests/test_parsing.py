@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+from delaycast.functions.text import UNICODE_WHITESPACE, split_fields, trim_fields
 from delaycast.sources import lines
 
 GOOD = "5,7,AA,N100,1,10005,LAX,10004,JFK,900,955,55,1730,1820,50,330,2475"
@@ -105,3 +108,16 @@ def test_event_decoder(spark):
     for i in (2, 3, 4, 5):
         assert not rows[i]["accepted"] and rows[i]["reject_reason"] and rows[i]["row_id"] is None
     assert rows[6]["accepted"] and rows[6]["wind_speed"] is None
+
+
+def test_fields_are_trimmed_once_per_line(spark):
+    rng = random.Random(3)
+    # Made-up lines: separators, letters and every kind of white space in any order.
+    signs = [",", ",", "a", "é", "7", *UNICODE_WHITESPACE]
+    rows = ["", ",", " ", " , ", "a b,\n", *("".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(500))]
+    got = spark.createDataFrame([(r,) for r in rows], "line string").select(
+        "line", split_fields(trim_fields("line")).alias("fields")).collect()
+    assert [r["fields"] for r in got] == [[f.strip(UNICODE_WHITESPACE) for f in r["line"].split(",")] for r in got]
+    flights = spark.createDataFrame([], "line_id long, line string")
+    plan = lines.scan_flights(flights)._jdf.queryExecution().optimizedPlan().toString()
+    assert "trim(" not in plan.lower()
