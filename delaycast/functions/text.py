@@ -50,14 +50,12 @@ def trim_fields(c: Column | str) -> Column:
 def parse_int(c: Column | str, kind: str = "int") -> Column:
     """An optional minus and digits only (leading zeros allowed), else NULL.
 
-    ``12.00`` and ``1st`` are not integers; values out of the type's range are NULL. Values short
-    enough that they cannot overflow take a plain cast; only longer digit strings pay for
-    ``try_cast``.
+    ``12.00`` and ``1st`` are not integers; values out of the type's range are NULL. One test and one cast
+    keep the code for a line of 20 fields below the 8,000 bytes that the JVM compiles; longer code runs
+    interpreted.
     """
     c = col_of(c)
-    safe_digits = 9 if kind == "int" else 18
-    return (F.when(c.rlike(f"^-?[0-9]{{1,{safe_digits}}}$"), c.cast(kind))
-            .when(c.rlike(INTEGER_PATTERN), c.try_cast(kind)))
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(kind))
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -104,7 +104,7 @@ def answer_submissions(spark: SparkSession, folder: str, state_folder: str | Non
         good = checked.filter("accepted AND NOT unseen").withColumn("actual", features.delay_label())
         scored = checkpoint(model.load_model(published.model_path).transform(good).select(
             "request_id", "value", "actual", "prediction"))
-        versions.append(scored.select(*topic.event_text_columns(F.col("value")), "actual", "prediction"),
+        versions.append(topic.event_texts(scored, "actual", "prediction"),
                         join_path(state, "predictions"), batch)
         unscored = topic.rejected_messages(checked, ("request_id",)).select("request_id", "reject_reason")
         versions.append(_answers(rows, scored, unscored), answers, batch)

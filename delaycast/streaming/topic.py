@@ -18,11 +18,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from delaycast.functions.text import clean, split_fields
+from delaycast.functions.text import field, split_fields, trim_fields
 from delaycast.operators import categories
 from delaycast.plans.features import DELAY_THRESHOLD
 from delaycast.plans.model_names import Published
@@ -80,14 +80,15 @@ def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
                     "_v.copies"))
 
 
-def event_text_columns(value: Column) -> list[Column]:
-    """The 20 event fields as the message carried them: trimmed, empty as NULL, row_id a number."""
-    parts = split_fields(value)
-    out = []
-    for i, name in enumerate(EVENT_COLUMNS):
-        text = clean(F.get(parts, i))
-        out.append((text.cast("bigint") if name == "row_id" else text).alias(name))
-    return out
+def event_texts(scored: DataFrame, *keep: str) -> DataFrame:
+    """The 20 event fields as the text of ``value`` carried them, then the columns in ``keep``.
+
+    Fields are trimmed, empty ones NULL, and row_id is a number. Each message is trimmed and split once.
+    """
+    parts = scored.select(split_fields(trim_fields("value")).alias("_parts"), *keep)
+    texts = {name: F.nullif(field(F.col("_parts"), i), F.lit("")) for i, name in enumerate(EVENT_COLUMNS)}
+    texts["row_id"] = texts["row_id"].cast("bigint")
+    return parts.select(*[text.alias(name) for name, text in texts.items()], *keep)
 
 
 def with_dictionary_check(decoded: DataFrame, dictionaries: DataFrame,
@@ -125,7 +126,7 @@ def scored_predictions(checked: DataFrame, fitted: PipelineModel,
     labelled = good.withColumn("actual",
                                (F.col("departure_delay_minutes") > threshold).cast("double"))
     scored = fitted.transform(labelled)
-    return scored.select(*event_text_columns(F.col("value")), "actual", "prediction")
+    return event_texts(scored, "actual", "prediction")
 
 
 def rejected_messages(checked: DataFrame,

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 from delaycast.functions.text import UNICODE_WHITESPACE, split_fields, trim_fields
 from delaycast.sources import lines
+from delaycast.sources.tables import read_table
+from delaycast.streaming import topic
 
 GOOD = "5,7,AA,N100,1,10005,LAX,10004,JFK,900,955,55,1730,1820,50,330,2475"
 
@@ -121,3 +124,18 @@ def test_fields_are_trimmed_once_per_line(spark):
     flights = spark.createDataFrame([], "line_id long, line string")
     plan = lines.scan_flights(flights)._jdf.queryExecution().optimizedPlan().toString()
     assert "trim(" not in plan.lower()
+
+
+def test_decoding_is_short_enough_to_be_compiled(spark, sf001, capsys):
+    messages = read_table(spark, sf001, "flight_topic")
+    lines.decode_events(messages, keep=("value",)).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
+
+
+def test_event_texts_are_trimmed_and_otherwise_unchanged(spark):
+    value = " 7 ,1,05,7,AA,,\u00a0N 1\u3000," + ",".join("abcdefghijkl") + ", 4.50"
+    messages = spark.createDataFrame([(value, 0.0), (None, 1.0)], "value STRING, actual DOUBLE")
+    first, missing = sorted(topic.event_texts(messages, "actual").collect(), key=lambda r: r["actual"])
+    assert list(first) == [7, "1", "05", "7", "AA", None, "N 1", *"abcdefghijkl", "4.50", 0.0]
+    assert list(missing) == [None] * 20 + [1.0]
